@@ -39,7 +39,8 @@ def plan_update(meta: dict[str, str], revisions: DataFrame, until: int | None =
     since = revisions.filter(F.col("commit_sha") == F.lit(sha)).agg(F.max("seq")).first()[0]
     if since is None:
         raise ValueError(f"cursor commit {sha} is not in the revision log")
-    return {"mode": "noop" if since == until else "delta", "since_seq": since, "until_seq": until}
+    # A cursor at or past the target (a replayed micro-batch, say) has nothing to do.
+    return {"mode": "noop" if since >= until else "delta", "since_seq": since, "until_seq": until}
 
 
 def update_mode(spark: SparkSession, run_meta: DataFrame, revisions: DataFrame,

@@ -84,13 +84,13 @@ class TableStore:
         if not runs:
             return TableState()
         run = self.run_dir(runs[-1])
-        read = self.spark.read
-        meta_rows = read.schema(RUN_META).parquet(f"{run}/run_meta.parquet").collect()
+        # A fresh reader per table: DataFrameReader keeps a schema once set.
+        meta_rows = self.spark.read.schema(RUN_META).parquet(f"{run}/run_meta.parquet").collect()
         meta = {r["key"]: r["value"] for r in meta_rows}
         history_runs = [r for r in meta.get(HISTORY_RUNS_KEY, "").split(",") if r]
         return TableState(
-            records=evolve_table(read.parquet(f"{run}/cve.parquet"), RECORD_TABLE),
-            children={n: read.schema(s).parquet(f"{run}/{n}.parquet") for n, s in CHILD_TABLES.items()},
+            records=evolve_table(self.spark.read.parquet(f"{run}/cve.parquet"), RECORD_TABLE),
+            children={n: self.spark.read.schema(s).parquet(f"{run}/{n}.parquet") for n, s in CHILD_TABLES.items()},
             history=self.read_history(history_runs),
             meta=meta,
             history_runs=history_runs,

@@ -408,3 +408,46 @@ def active_high_severity(spark, d, now=DEFAULT_NOW) -> DataFrame:
 def vendor_exploitation_search(spark, d, vendors=None) -> DataFrame:
     vendors = DEFAULTS["vendors"] if vendors is None else vendors
     return reports.vendor_exploitation_search(_catalog(spark, d), vendors)
+
+
+# ---------------------------------------------------------------- landing and streams
+
+def land_repository_revisions(spark, d, commits_per_block: int = 10000) -> DataFrame:
+    """Land the revision log as commit blocks and return it read back."""
+    from cvelake.streaming.landing import land_revisions, read_landed
+    folder = new_work_dir(spark, "landed")
+    land_revisions(_t(spark, d, "revisions"), folder, commits_per_block=commits_per_block)
+    return read_landed(spark, folder)
+
+
+def stream_transitions(spark, d, commits_per_block: int = 100) -> DataFrame:
+    """Detect changes with a checkpointed stream over the landed log; returns
+    everything the stream appended."""
+    from cvelake.streaming.landing import land_revisions, stream_landed
+    from cvelake.streaming.transitions import stream_transitions as changes
+    work = new_work_dir(spark, "stream-transitions")
+    land_revisions(_t(spark, d, "revisions"), f"{work}/landed", commits_per_block=commits_per_block)
+    query = (changes(stream_landed(spark, f"{work}/landed")).writeStream
+             .format("parquet").option("path", f"{work}/out")
+             .option("checkpointLocation", f"{work}/checkpoint")
+             .outputMode("append").trigger(availableNow=True).start())
+    query.awaitTermination()
+    from cvelake.streaming.transitions import OUTPUT_SCHEMA
+    return spark.read.schema(OUTPUT_SCHEMA).parquet(f"{work}/out")
+
+
+def stream_incremental_update(spark, d, commits_per_block: int = 100, now=DEFAULT_NOW) -> DataFrame:
+    """Run the update per micro-batch of commits after the stored cursor;
+    returns the final exploitation history."""
+    from cvelake.streaming.landing import land_revisions
+    from cvelake.streaming.updates import stream_incremental_update as run
+    work = new_work_dir(spark, "stream-update")
+    state = _stored_state(spark, d)
+    revs = _t(spark, d, "revisions")
+    # Only commits after the stored cursor arrive on the stream.
+    land_revisions(revs, f"{work}/landed", since=_cursor_seq(spark, d), commits_per_block=commits_per_block)
+    store = TableStore(spark, f"{work}/store")
+    run(spark, revs, f"{work}/landed", store, state, f"{work}/checkpoint", now)
+    final = store.latest() if store.committed_runs() else state
+    return final.history.select("cve_id", "seq", "value", "previous_value", "observed_date",
+                                "ssvc_timestamp", "commit_sha")
