@@ -28,7 +28,8 @@ def vget(v: Column, path: str, type_: str) -> Column:
 
 
 def is_object(v: Column) -> Column:
-    return vget(v, "$", "map<string,variant>").isNotNull()
+    """True when the variant is a JSON object (a one-field struct cast reads no other field)."""
+    return vget(v, "$", "struct<_probe:variant>").isNotNull()
 
 
 def is_array(v: Column) -> Column:
@@ -40,9 +41,13 @@ def present(v: Column) -> Column:
     return v.isNotNull() & ~F.coalesce(F.is_variant_null(v), F.lit(True))
 
 
-def strict_object(text: Column) -> Column:
-    """The document as a VARIANT when ``text`` is exactly one strict JSON object, else NULL."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), strip_bom(text), F.lit(f',"{_END_MARKER}"]')))
+def wrapped_parse(text: Column) -> Column:
+    """``[<text>, <end marker>]`` parsed strictly as a VARIANT (NULL if not JSON)."""
+    return F.try_parse_json(F.concat(F.lit("["), strip_bom(text), F.lit(f',"{_END_MARKER}"]')))
+
+
+def unwrap_object(wrapped: Column) -> Column:
+    """The document from ``wrapped_parse`` when it is exactly one JSON object, else NULL."""
     doc = vget(wrapped, "$[0]", "variant")
     ok = (
         (F.coalesce(vget(wrapped, "$[1]", "string"), F.lit("")) == F.lit(_END_MARKER_VALUE))
@@ -50,3 +55,12 @@ def strict_object(text: Column) -> Column:
         & is_object(doc)
     )
     return F.when(ok, doc)
+
+
+def strict_object(text: Column) -> Column:
+    """The document as a VARIANT when ``text`` is exactly one strict JSON object, else NULL.
+
+    For use in a single projection; when the result is referenced several
+    times, materialise ``wrapped_parse`` first (see ``decode_documents``).
+    """
+    return unwrap_object(wrapped_parse(text))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cvelake.functions.json_docs import is_array, is_object, present, strict_object, vget
+from cvelake.functions.json_docs import is_array, is_object, present, unwrap_object, vget, wrapped_parse
 from cvelake.functions.paths import id_from_path, is_record_path
 
 # Score blocks of a metrics entry, in the order they are read.
@@ -52,8 +52,15 @@ def decode_documents(df: DataFrame, content: str = "content") -> DataFrame:
     JSON object after one leading byte-order mark is dropped, and its
     ``cveMetadata`` and ``containers`` are objects and ``containers.adp`` an
     array wherever they are present and not null.
+
+    Each step sits behind a one-element generator so that the parse and the
+    unwrapped document are computed once per row: later expressions read
+    them as columns instead of re-evaluating the parse at every reference.
     """
-    doc = strict_object(F.col(content))
+    cols = [F.col(c) for c in df.columns]
+    step = df.select(*cols, F.explode(F.array(wrapped_parse(F.col(content)))).alias("_w"))
+    step = step.select(*cols, F.explode(F.array(unwrap_object(F.col("_w")))).alias("doc"))
+    doc = F.col("doc")
     meta = vget(doc, "$.cveMetadata", "variant")
     containers = vget(doc, "$.containers", "variant")
     adp = vget(doc, "$.containers.adp", "variant")
@@ -63,11 +70,7 @@ def decode_documents(df: DataFrame, content: str = "content") -> DataFrame:
         & (~present(containers) | is_object(containers))
         & (~present(adp) | is_array(adp))
     )
-    valid = F.coalesce(shape_ok, F.lit(False))
-    # A generator keeps a single copy of the parse in the plan even when later
-    # filters and projections reference the result several times.
-    return (df.select("*", F.explode(F.array(F.struct(doc.alias("doc"), valid.alias("valid")))).alias("_d"))
-              .select(*[c for c in df.columns], "_d.doc", "_d.valid"))
+    return step.select(*cols, "doc", F.coalesce(shape_ok, F.lit(False)).alias("valid"))
 
 
 def _doc_cve_id(doc: Column) -> Column:

@@ -7,7 +7,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cvelake.functions.json_docs import strict_object, vget
+from cvelake.functions.json_docs import unwrap_object, vget, wrapped_parse
 from cvelake.schemas import CATALOG, MANIFEST
 
 SHARD_FILE = "cves-{}.jsonl"
@@ -24,8 +24,9 @@ def parse_export_lines(lines: DataFrame, shard_count: int = 12) -> DataFrame:
     """
     kept = lines.filter((F.col("shard") >= 0) & (F.col("shard") < shard_count)
                         & ~F.coalesce(F.col("line").rlike(r"^\s*$"), F.lit(True)))
-    doc = strict_object(F.col("line"))
-    checked = kept.select(F.explode(F.array(doc)).alias("doc"), "line_no")
+    # One parse per line: each step is materialised behind a one-element generator.
+    step = kept.select("line_no", F.explode(F.array(wrapped_parse(F.col("line")))).alias("_w"))
+    checked = step.select("line_no", F.explode(F.array(unwrap_object(F.col("_w")))).alias("doc"))
     checked = checked.select(
         F.when(F.col("doc").isNull(), F.raise_error(F.concat(
             F.lit("malformed export line "), F.col("line_no").cast("string"))))
