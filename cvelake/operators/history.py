@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cvelake.functions.paths import is_record_path
+from cvelake.session import ensure_checkpoint_dir
 
 DEFAULT_COMMITS_PER_CHUNK = 65536
 
@@ -92,13 +93,20 @@ def carry_across_chunks(rows: DataFrame, key: list[str], value: str, commits_per
     earlier chunk, computed from a pre-aggregated (key, chunk) table.
     """
     part = [*key, "_chunk"]
-    # One shuffle of the rows; the window and the chunk aggregate both read it.
+    # One shuffle of the full rows, for the window. The rows are narrow (no
+    # document text) but expensive to derive: checkpoint them once so the
+    # window and the chunk aggregate do not both re-read and re-parse the
+    # revision log, and so the walk restarts from here if executors are lost.
+    ensure_checkpoint_dir(rows.sparkSession)
+    rows = rows.checkpoint(eager=True)
     parted = (rows.withColumn("_chunk", _chunk(F.col("seq"), commits_per_chunk))
               .repartition(*[F.col(c) for c in part]))
     w = Window.partitionBy(*part).orderBy("seq", "path")
     with_lag = parted.withColumn("_in_chunk", F.lag(F.struct(F.col(value).alias("v"))).over(w))
 
-    last = parted.groupBy(*part).agg(F.max_by(F.col(value), F.struct("seq", "path")).alias("_last"))
+    # Partial aggregation map-side: only one row per (key, chunk) and task is shuffled.
+    last = (rows.withColumn("_chunk", _chunk(F.col("seq"), commits_per_chunk))
+            .groupBy(*part).agg(F.max_by(F.col(value), F.struct("seq", "path")).alias("_last")))
     carry = last.withColumn(
         "_carry", F.lag(F.struct(F.col("_last").alias("v"))).over(Window.partitionBy(*key).orderBy("_chunk")))
     if seed is not None:
