@@ -1,0 +1,55 @@
+"""The git revision source against a small repository built by the test."""
+
+import datetime as dt
+import json
+import os
+import subprocess
+import tempfile
+
+import pytest
+
+from cvelake.sources.git_log import read_git_revisions
+
+
+def _git(repo, *args, env=None):
+    subprocess.run(["git", "-C", repo, *args], check=True, capture_output=True, env=env)
+
+
+@pytest.fixture(scope="module")
+def repo():
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _git(root, "init", "-q", "-b", "main")
+    _git(root, "config", "user.email", "t@example.test")
+    _git(root, "config", "user.name", "t")
+    # Made-up records and commit times; the third commit runs its clock backwards.
+    steps = [
+        ("2024-01-01T10:00:00+09:00", {"2024/1xxx/CVE-2024-1000.json": {"v": 1}, "README.md": "hi"}, []),
+        ("2024-01-02T10:00:00Z", {"2024/1xxx/CVE-2024-1000.json": {"v": 2}, "2024/1xxx/CVE-2024-1001.json": {"v": 1}}, []),
+        ("2024-01-01T00:00:00-05:00", {}, ["2024/1xxx/CVE-2024-1001.json"]),
+    ]
+    for when, files, deletes in steps:
+        for path, body in files.items():
+            os.makedirs(os.path.join(root, os.path.dirname(path)), exist_ok=True)
+            with open(os.path.join(root, path), "w", encoding="utf-8") as f:
+                f.write(body if isinstance(body, str) else json.dumps(body))
+            _git(root, "add", path)
+        for path in deletes:
+            _git(root, "rm", "-q", path)
+        env = dict(os.environ, GIT_COMMITTER_DATE=when, GIT_AUTHOR_DATE=when)
+        _git(root, "commit", "-q", "-m", "step", env=env)
+    return root
+
+
+@pytest.mark.parametrize("per_partition", [1, 2, 500])
+def test_git_revisions(spark, repo, per_partition):
+    df = read_git_revisions(spark, repo, commits_per_partition=per_partition)
+    rows = sorted((r["seq"], r["path"], r["content"], r["commit_ts"]) for r in df.collect())
+    assert rows == [
+        (1, "2024/1xxx/CVE-2024-1000.json", '{"v": 1}', dt.datetime(2024, 1, 1, 1)),
+        (1, "README.md", "hi", dt.datetime(2024, 1, 1, 1)),
+        (2, "2024/1xxx/CVE-2024-1000.json", '{"v": 2}', dt.datetime(2024, 1, 2, 10)),
+        (2, "2024/1xxx/CVE-2024-1001.json", '{"v": 1}', dt.datetime(2024, 1, 2, 10)),
+        (3, "2024/1xxx/CVE-2024-1001.json", None, dt.datetime(2024, 1, 1, 5)),
+    ]
+    shas = {r["seq"]: r["commit_sha"] for r in df.collect()}
+    assert len(set(shas.values())) == 3 and all(len(s) == 40 for s in shas.values())
