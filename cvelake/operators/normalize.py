@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cvelake.functions.json_docs import is_array, is_object, present, unwrap_object, vget, wrapped_parse
 from cvelake.functions.paths import id_from_path, is_record_path
+from cvelake.session import spread_small_input
 
 # Score blocks of a metrics entry, in the order they are read.
 CVSS_KEYS = ["cvssV4_0", "cvssV3_1", "cvssV3_0", "cvssV2_0"]
@@ -58,6 +59,8 @@ def decode_documents(df: DataFrame, content: str = "content") -> DataFrame:
     them as columns instead of re-evaluating the parse at every reference.
     """
     cols = [F.col(c) for c in df.columns]
+    # Hash on the row's other columns (path, seq, ...), not the document text.
+    df = spread_small_input(df, [c for c in df.columns if c != content] or None)
     step = df.select(*cols, F.explode(F.array(wrapped_parse(F.col(content)))).alias("_w"))
     step = step.select(*cols, F.explode(F.array(unwrap_object(F.col("_w")))).alias("doc"))
     doc = F.col("doc")

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings the library's results depend on: UTC rendering of commit times and
 # adaptive execution for skewed joins and partition coalescing.
@@ -58,3 +59,23 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared checkpoint folder for one run."""
     return f"{checkpoint_root(spark)}/cvelake/{name}-{uuid.uuid4().hex}"
+
+
+def spread_small_input(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """``df`` spread over at least as many partitions as the cluster has cores.
+
+    Parsing record documents costs far more than moving them, but a scan
+    yields one task per Parquet row group, so a table written as a few large
+    row groups would be parsed by a few tasks. When the scan arrives in fewer
+    partitions than the default parallelism, the rows are hash-partitioned on
+    ``keys`` (default: every column) before the parse. A large table already
+    has more splits than cores and is returned unchanged, so at scale this
+    adds no shuffle. Streams are returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    cols = [F.col(c) for c in (keys or df.columns)]
+    return df.repartition(target, *cols)
