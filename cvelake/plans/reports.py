@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cvelake.functions.dates import utc_date, written_date
 from cvelake.functions.ranking import with_rank
+from cvelake.operators.lifecycle import publish_days
 from cvelake.operators.search import active_since_order, any_substring
 
 
@@ -27,3 +29,64 @@ def vendor_exploitation_search(catalog: DataFrame, vendors: str) -> DataFrame:
     ranked = with_rank(hits.select("cve_id", "vendor", "product", "first_active_date", "exploitation"),
                        active_since_order(True))
     return ranked.select("rank", "cve_id", "vendor", "product", "first_active_date")
+
+
+def kev_listing_lag(records: DataFrame, milestones: DataFrame) -> DataFrame:
+    """Per record with a known-exploited listing date, the days from its first
+    observed active exploitation to the listing, to measure how far the
+    listing trails what the enrichment history saw.
+
+    ``records`` carry ``cve_id`` and ``kev_date_added`` (the listing date as
+    written); ``milestones`` carry ``cve_id`` and ``first_active_date``. The
+    listing date is read as written, the activity date as its UTC date. A
+    negative lag means the record was listed before it was seen active; the
+    lag is NULL when the record was never seen active. Rows whose listing text
+    is not a date are left out. One row per record, joined one-to-one.
+    """
+    listed = (records.select("cve_id", "kev_date_added",
+                             written_date(F.col("kev_date_added")).alias("_listed"))
+              .filter(F.col("_listed").isNotNull()))
+    joined = listed.join(milestones.select("cve_id", "first_active_date"), "cve_id", "left")
+    return joined.select(
+        "cve_id", "kev_date_added", "first_active_date",
+        F.datediff(F.col("_listed"), utc_date(F.col("first_active_date"))).cast("int")
+        .alias("days_active_to_listing"))
+
+
+def exploitation_latency_by_vendor(products: DataFrame, records: DataFrame, milestones: DataFrame) -> DataFrame:
+    """Per vendor, how many of its records were ever seen actively exploited
+    and how many days publication took to reach first activity.
+
+    ``products`` are (cve_id, vendor) pairs; vendor names are trimmed, blank
+    and NULL ones are left out, and a record counts once per vendor however
+    many of its products it lists. ``records`` carry ``date_published``;
+    ``milestones`` carry ``first_active_date``. Days follow the stored column:
+    publication date as written to the UTC date of first activity, early
+    activity counted as zero. The day statistics cover ever-active records
+    with a valid publication date; the median and 90th percentile are exact.
+
+    The pairs are de-duplicated on (vendor, cve_id), so one large vendor is
+    spread by record across tasks; the per-vendor aggregates are all partial,
+    and the exact percentiles keep one count per distinct day value, so no
+    task holds a vendor's records.
+    """
+    vendor = F.trim(F.col("vendor"))
+    pairs = (products.select("cve_id", vendor.alias("vendor"))
+             .filter(F.coalesce(F.length("vendor") > 0, F.lit(False)))
+             .dropDuplicates(["vendor", "cve_id"]))
+    days = (records.select("cve_id", "date_published")
+            .join(milestones.select("cve_id", "first_active_date"), "cve_id", "left")
+            .select("cve_id", F.col("first_active_date").isNotNull().alias("_active"),
+                    publish_days(F.col("date_published"), F.col("first_active_date")).alias("_days")))
+    joined = pairs.join(days, "cve_id", "left")
+    active = F.coalesce(F.col("_active"), F.lit(False))
+    return joined.groupBy("vendor").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(active, F.lit(1))).alias("ever_active"),
+        F.count("_days").alias("with_days"),
+        F.min("_days").alias("min_days"),
+        F.percentile(F.col("_days"), F.lit(0.5)).alias("median_days"),
+        F.percentile(F.col("_days"), F.lit(0.9)).alias("p90_days"),
+        F.max("_days").alias("max_days"),
+        F.avg("_days").alias("mean_days"),
+    )

@@ -410,6 +410,17 @@ def vendor_exploitation_search(spark, d, vendors=None) -> DataFrame:
     return reports.vendor_exploitation_search(_catalog(spark, d), vendors)
 
 
+def kev_listing_lag(spark, d) -> DataFrame:
+    """Listing lag of every listed stored record, from the whole stored history."""
+    return reports.kev_listing_lag(_t(spark, d, "cve_store"), L.first_milestones(_history_log(spark, d)))
+
+
+def exploitation_latency_by_vendor(spark, d) -> DataFrame:
+    """Per vendor of the stored products, records ever active and days to activity."""
+    return reports.exploitation_latency_by_vendor(
+        _t(spark, d, "product_store"), _t(spark, d, "cve_store"), L.first_milestones(_history_log(spark, d)))
+
+
 # ---------------------------------------------------------------- landing and streams
 
 def land_repository_revisions(spark, d, commits_per_block: int = 10000) -> DataFrame:
