@@ -34,6 +34,20 @@ def part_files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(out)
 
 
+def data_files(spark: SparkSession, folder: str) -> set[str]:
+    """Data files anywhere under ``folder`` (hidden and marker files skipped)."""
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        return set()
+    out = set()
+    it = fs.listFiles(p, True)
+    while it.hasNext():
+        path = it.next().getPath()
+        if not path.getName().startswith(("_", ".")):
+            out.add(path.toString())
+    return out
+
+
 def move(spark: SparkSession, src: str, dst: str) -> None:
     fs, s = _fs(spark, src)
     _, d = _fs(spark, dst)

@@ -113,3 +113,27 @@ def test_backfill_rerun_is_identical(spark, revs):
     assert sorted(map(tuple, a.records.collect())) == sorted(map(tuple, b.records.collect()))
     for name in a.children:
         assert sorted(map(tuple, a.children[name].collect())) == sorted(map(tuple, b.children[name].collect()))
+
+
+def test_landing_keeps_commits_whole_and_ordered(spark, revs):
+    from cvelake.sinks import files
+    from cvelake.streaming.landing import read_landed
+    folder = f"{new_work_dir(spark, 'test-land')}/landed"
+    tip = revs.agg(F.max("seq")).first()[0]
+    first = land_revisions(revs.filter(F.col("seq") <= tip // 2), folder, commits_per_block=50)
+    assert land_revisions(revs.filter(F.col("seq") <= tip // 2), folder, commits_per_block=50) == []
+    later = land_revisions(revs, folder, commits_per_block=50)
+    assert first and later
+    landed = read_landed(spark, folder).withColumn("file", F.col("_metadata.file_path"))
+    # Every commit lies in one file, and no row is lost or repeated.
+    assert landed.groupBy("seq").agg(F.countDistinct("file").alias("n")).filter("n > 1").count() == 0
+    assert landed.count() == revs.dropDuplicates(["seq", "path"]).count()
+    spans = sorted((r["lo"], r["hi"], r["file"]) for r in
+                   landed.groupBy("file").agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).collect())
+    assert all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
+    # Modification times rise with each file's first commit.
+    fs_times = []
+    for lo, _, path in spans:
+        fs, p = files._fs(spark, path)
+        fs_times.append(fs.getFileStatus(p).getModificationTime())
+    assert fs_times == sorted(fs_times) and len(set(fs_times)) == len(fs_times)
