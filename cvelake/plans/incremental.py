@@ -95,9 +95,12 @@ def incremental_update(revisions: DataFrame, state: TableState, store: TableStor
     new_ids = store.read_history([run_id]).join(
         state.history.select("cve_id", "commit_sha"), ["cve_id", "commit_sha"], "left_anti").select("cve_id")
 
-    # Snapshot of the net-changed files only.
+    # Snapshot of the net-changed files only. A net-changed path has a
+    # revision inside the range, so its version at ``until`` is read from the
+    # range alone, not from the whole log.
     changed = H.changed_paths(revisions, since, until)
-    docs = H.snapshot_as_of(revisions.join(changed, "path", "left_semi"), until)
+    in_range = H.revision_range(revisions, since, until)
+    docs = H.snapshot_as_of(in_range.join(changed, "path", "left_semi"), until)
     winners = N.winning_records(docs).checkpoint(eager=True)
     tables = normalized_tables(winners, sha, now_text)
     snapshot = tables["snapshot"]
