@@ -83,6 +83,38 @@ def changed_paths(revisions: DataFrame, since: int | None, until: int) -> DataFr
     return agg.filter(~old.eqNullSafe(F.col("new"))).select("path")
 
 
+def content_fingerprint(content: Column) -> Column:
+    """SHA-256 (hex) of a file's content; NULL for a deleted or absent file."""
+    return F.sha2(content, 256)
+
+
+def tree_fingerprints(tree: DataFrame) -> DataFrame:
+    """(path, fingerprint) of a tree given as (path, content), e.g. ``snapshot_as_of``."""
+    return tree.select("path", content_fingerprint(F.col("content")).alias("fingerprint"))
+
+
+def advance_fingerprints(revisions: DataFrame, since: int, until: int,
+                         fingerprints: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Net-changed record paths of ``(since, until]`` and the tree's fingerprints at ``until``.
+
+    ``fingerprints`` are the tree's (path, fingerprint) at ``since``. Only the
+    range is read: each touched path's last revision in it gives its new
+    fingerprint (NULL when deleted), and the path changed when that differs
+    from the stored one (an absent path counts as NULL), so a change reverted
+    within the range is no change. Returns ``(changed, fingerprints_at_until)``.
+    """
+    touched = (record_revisions(revision_range(revisions, since, until))
+               .groupBy("path")
+               .agg(F.max_by(F.struct(content_fingerprint(F.col("content")).alias("f")), F.col("seq"))
+                    .alias("v"))
+               .select("path", F.col("v.f").alias("new")))
+    joined = touched.join(fingerprints.withColumnRenamed("fingerprint", "old"), "path", "left")
+    changed = joined.filter(~F.col("old").eqNullSafe(F.col("new"))).select("path")
+    kept = fingerprints.join(touched.select("path"), "path", "left_anti")
+    current = touched.filter(F.col("new").isNotNull()).select("path", F.col("new").alias("fingerprint"))
+    return changed, kept.unionByName(current)
+
+
 def carry_across_chunks(rows: DataFrame, key: list[str], value: str, commits_per_chunk: int,
                         seed: DataFrame | None = None, seed_value: str | None = None) -> DataFrame:
     """For each row, the ``value`` of the previous row of its key in (seq, path)

@@ -75,7 +75,11 @@ def backfill(revisions: DataFrame, store: TableStore, until: int | None = None,
     store.write_history_part(run_id, history)
     written_history = store.read_history([run_id])
 
-    tip = H.snapshot_as_of(revisions, until)
+    # The tree at the tip, materialised once: the records and the tree's
+    # fingerprints (which let later runs find net changes from their range
+    # alone) both read it, and the log is aggregated only once.
+    tip = H.snapshot_as_of(revisions, until).checkpoint(eager=True)
+    store.write_table(run_id, "tree_fingerprints", H.tree_fingerprints(tip))
     # Materialised once: the snapshot and three child tables all read it.
     records = N.winning_records(tip).checkpoint(eager=True)
     tables = normalized_tables(records, sha, now_text)

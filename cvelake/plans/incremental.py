@@ -59,6 +59,8 @@ def incremental_update(revisions: DataFrame, state: TableState, store: TableStor
 
     History: changes of the commits after the cursor, each record's walk
     seeded with its stored value at its greatest seq, appended idempotently.
+    Net changes: found from the stored content hashes of the tree at the
+    cursor and the range's last revision per path, then stored for the next run.
     Snapshot: the net-changed record files as of ``until`` are upserted into
     the record table (deleted or broken files leave stored rows alone), their
     child rows replaced and primary scores attached with stale values kept.
@@ -95,10 +97,17 @@ def incremental_update(revisions: DataFrame, state: TableState, store: TableStor
     new_ids = store.read_history([run_id]).join(
         state.history.select("cve_id", "commit_sha"), ["cve_id", "commit_sha"], "left_anti").select("cve_id")
 
+    # Net changes from the stored content hashes of the tree at the cursor,
+    # so only the range is read. A state without them (written by another
+    # tool) has them computed once from the log as of the cursor.
+    old_fingerprints = state.fingerprints
+    if old_fingerprints is None:
+        old_fingerprints = H.tree_fingerprints(H.snapshot_as_of(revisions, since)).checkpoint(eager=True)
+    changed, fingerprints = H.advance_fingerprints(revisions, since, until, old_fingerprints)
+    store.write_table(run_id, "tree_fingerprints", fingerprints)
     # Snapshot of the net-changed files only. A net-changed path has a
     # revision inside the range, so its version at ``until`` is read from the
     # range alone, not from the whole log.
-    changed = H.changed_paths(revisions, since, until)
     in_range = H.revision_range(revisions, since, until)
     docs = H.snapshot_as_of(in_range.join(changed, "path", "left_semi"), until)
     winners = N.winning_records(docs).checkpoint(eager=True)

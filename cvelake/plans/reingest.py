@@ -47,6 +47,9 @@ def reingest(files: DataFrame, state: TableState, store: TableStore, sha: str, n
     if refresh_lifecycle and state.history is not None:
         cve = attach_lifecycle(cve, state.history)
     written = store.write_table(run_id, "cve", cve.select(*RECORD_TABLE.fieldNames()))
+    if state.fingerprints is not None:
+        # The cursor does not move, so the tree at the cursor is unchanged.
+        store.write_table(run_id, "tree_fingerprints", state.fingerprints)
     history_runs = list(state.history_runs)
     if state.history is not None and not history_runs:
         store.write_history_part(run_id, state.history)

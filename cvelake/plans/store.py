@@ -4,6 +4,8 @@ Layout under ``root``::
 
     runs/<run_id>/cve.parquet, cve_vendor_product.parquet, cve_cwe.parquet,
                   cve_cvss.parquet          the record and child tables
+    runs/<run_id>/tree_fingerprints.parquet the tree at the cursor: one content
+                                            hash per record file
     runs/<run_id>/run_meta.parquet          written last: the commit point
     history/run=<run_id>/                   exploitation history rows a run added
 
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 
 from cvelake.operators.merge import evolve_table
 from cvelake.schemas import (CVSS_ROWS, EXPLOITATION_HISTORY, RECORD_TABLE, RUN_META, SCHEMA_VERSION,
-                             VENDOR_PRODUCTS, WEAKNESSES)
+                             TREE_FINGERPRINTS, VENDOR_PRODUCTS, WEAKNESSES)
 from cvelake.sinks import files
 
 CHILD_TABLES = {"cve_vendor_product": VENDOR_PRODUCTS, "cve_cwe": WEAKNESSES, "cve_cvss": CVSS_ROWS}
@@ -40,6 +42,8 @@ class TableState:
     history: DataFrame | None = None
     meta: dict[str, str] = field(default_factory=dict)
     history_runs: list[str] = field(default_factory=list)
+    # Content hashes of the record files at the cursor; None when the state has none.
+    fingerprints: DataFrame | None = None
 
     def child(self, spark: SparkSession, name: str) -> DataFrame:
         df = self.children.get(name)
@@ -94,8 +98,14 @@ class TableStore:
             history=self.read_history(history_runs),
             meta=meta,
             history_runs=history_runs,
+            fingerprints=self._read_optional(f"{run}/tree_fingerprints.parquet", TREE_FINGERPRINTS),
         )
 
+    def _read_optional(self, path: str, schema) -> DataFrame | None:
+        if not files.exists(self.spark, f"{path}/_SUCCESS"):
+            return None
+        return self.spark.read.schema(schema).parquet(path)
+
     def read_history(self, runs: list[str]) -> DataFrame:
         if not runs:
             return self.spark.createDataFrame([], EXPLOITATION_HISTORY)

@@ -73,6 +73,9 @@ RECORD_TABLE_V1 = T.StructType([f for f in RECORD_TABLE.fields if f.name != "day
 SCHEMA_VERSION = 2
 
 # Child tables of the record table; pos keeps document order.
+# One row per record file of a tree: the SHA-256 (hex) of its content.
+TREE_FINGERPRINTS = _struct(("path", S), ("fingerprint", S))
+
 VENDOR_PRODUCTS = _struct(("cve_id", S), ("pos", I), ("vendor", S), ("product", S))
 WEAKNESSES = _struct(("cve_id", S), ("pos", I), ("cwe_id", S), ("description", S))
 CVSS_ROWS = _struct(
