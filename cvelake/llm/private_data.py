@@ -23,7 +23,7 @@ from cvelake.llm.tagger import Tagger, char_ids
 KINDS = ("email", "ip", "card", "phone")
 WINDOW, STRIDE, MARGIN = 64, 32, 12
 # The tagger is trained on this many labelled windows, the first ones of the corpus.
-TRAINING_WINDOWS = 3000
+TRAINING_WINDOWS = 1200
 WINDOWS_AT_ONCE = 4096
 
 _LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")

@@ -115,7 +115,7 @@ class Tagger:
         np.add.at(d_embed, ids.T, d_xf + d_xb[::-1])
         return loss / batch, {"E": d_embed, "Wf": d_wf, "Wb": d_wb, "O": d_out, "T": d_move / batch}
 
-    def fit(self, ids: np.ndarray, tags: np.ndarray, epochs: int = 12, batch: int = 64, rate: float = 0.01, seed: int = 7):
+    def fit(self, ids: np.ndarray, tags: np.ndarray, epochs: int = 12, batch: int = 32, rate: float = 0.02, seed: int = 7):
         """Train on windows (rows of ``ids``) and their tags, by Adam."""
         rng, step = np.random.default_rng(seed), 0
         mean = {k: np.zeros_like(v) for k, v in self.w.items()}
