@@ -14,6 +14,7 @@ from itertools import chain, product
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +22,8 @@ from cvelake.llm.common import corpus_table
 from cvelake.llm.pieces import SPACE, RecentlyUsed, chunk_keys, load_processor, read_model, split_marks
 
 N_BEST = 2
+KNOWN_CHUNKS = 150_000  # in each generation of a worker's memory, which takes some 200 MB
+ROWS_AT_ONCE = 256  # documents whose ids are held before they are passed on
 # A character without a piece is spelt in bytes, each scored this much below the worst piece.
 BYTE_PENALTY = 10.0
 
@@ -50,42 +53,53 @@ class Segmenter:
         for piece in list(self.pieces):
             for k in range(1, len(piece)):
                 self.pieces.setdefault(piece[:k])
-        self.known, self.parts = RecentlyUsed(), RecentlyUsed()
+        self.known, self.parts = RecentlyUsed(KNOWN_CHUNKS), RecentlyUsed(KNOWN_CHUNKS // 4)
 
     def best_of_chunk(self, chunk: str) -> list[tuple[float, tuple[int, ...]]]:
         """The ``n_best`` best (score, ids) of one chunk, best first."""
         look_up, n = self.pieces.get, len(chunk)
         ending: list[list] = [[] for _ in range(n + 1)]  # pieces by the place they end at
         forward = [0.0] + [float("-inf")] * n
+        best_end: list = [None] * (n + 1)  # the last piece of the best way to each place
         for i in range(n):
-            so_far = forward[i]
-            if not look_up(chunk[i]):
-                ids = tuple(self.bytes[b] for b in chunk[i].encode())
-                ending[i + 1].append((i, ids, self.byte_score * len(ids)))
-                forward[i + 1] = max(forward[i + 1], so_far + self.byte_score * len(ids))
+            so_far, piece = forward[i], look_up(chunk[i])
+            if not piece:
+                spelt = tuple(self.bytes[b] for b in chunk[i].encode())
+                edge = (i, spelt, self.byte_score * len(spelt))
+                ending[i + 1].append(edge)
+                if so_far + edge[2] > forward[i + 1]:
+                    forward[i + 1], best_end[i + 1] = so_far + edge[2], edge
             for j in range(i + 1, n + 1):
                 piece = look_up(chunk[i:j], 0)
                 if piece:
-                    ids, score = piece
-                    ending[j].append((i, ids, score))
-                    if so_far + score > forward[j]:
-                        forward[j] = so_far + score
+                    edge = (i, *piece)
+                    ending[j].append(edge)
+                    if so_far + piece[1] > forward[j]:
+                        forward[j], best_end[j] = so_far + piece[1], edge
                 elif piece == 0:
                     break  # nothing longer can match
         found, pushed = [], 0
         heap = [(-forward[n], 0, n, 0.0, None)]
         while heap and len(found) < self.n_best:
             loss, _, at, behind, rest = heappop(heap)
-            if at == 0:
-                ids = []
-                while rest:
-                    ids.extend(rest[0])
-                    rest = rest[1]
-                found.append((-loss, tuple(ids)))
-                continue
-            for start, ids, score in ending[at]:
-                pushed += 1
-                heappush(heap, (-(forward[start] + score + behind), pushed, start, behind + score, (ids, rest)))
+            more = len(found) + 1 < self.n_best
+            # The forward scores are exact, so the best way on from here is known; the
+            # others branch off from it and wait in the queue.
+            while at:
+                best = best_end[at]
+                if more:
+                    for edge in ending[at]:
+                        if edge is not best:
+                            start, ids, score = edge
+                            pushed += 1
+                            heappush(heap, (-(forward[start] + score + behind), pushed, start, behind + score, (ids, rest)))
+                at, ids, score = best
+                behind, rest = behind + score, (ids, rest)
+            ids = []
+            while rest:
+                ids.extend(rest[0])
+                rest = rest[1]
+            found.append((-loss, tuple(ids)))
         return found
 
     def _recalled(self, chunk: str, key: str) -> list[tuple[float, tuple[int, ...]]]:
@@ -152,23 +166,6 @@ def _segmenter(model: bytes, n_best: int) -> Segmenter:
     return _worker["segmenter"]
 
 
-def encoded(text: Column, spark: SparkSession, model: bytes, n_best: int = N_BEST) -> Column:
-    """A struct column: ``ids`` of the best segmentation, its ``score``, and ``others``,
-    the next best ones. Null and empty texts have no ids and a score of 0."""
-    shared = spark.sparkContext.broadcast(model)
-
-    @F.pandas_udf("ids array<int>, score double, others array<struct<ids: array<int>, score: double>>")
-    def encode(texts: pd.Series) -> pd.DataFrame:
-        segmenter = _segmenter(shared.value, n_best)
-        rows = []
-        for text in texts:
-            (score, ids), *others = segmenter.encode(text)
-            rows.append((ids, score, [{"ids": i, "score": s} for s, i in others]))
-        return pd.DataFrame(rows, columns=["ids", "score", "others"])
-
-    return encode(text)
-
-
 def decoded(ids: Column, spark: SparkSession, model: bytes) -> Column:
     """The texts of an array column of ids; null gives null."""
     shared = spark.sparkContext.broadcast(model)
@@ -182,12 +179,34 @@ def decoded(ids: Column, spark: SparkSession, model: bytes) -> Column:
 
 
 def encode_documents(docs: DataFrame, model: bytes, n_best: int = N_BEST) -> DataFrame:
-    """(doc_id, n_pieces, ids, score, others, restored) for every row of ``docs``;
-    ``restored`` tells whether the ids decode to the text again."""
-    spark = docs.sparkSession
-    found = docs.select("doc_id", "text", encoded(F.col("text"), spark, model, n_best).alias("e"))
-    return found.select("doc_id", F.size("e.ids").cast("long").alias("n_pieces"), "e.*",
-                        (decoded(F.col("e.ids"), spark, model) == F.coalesce("text", F.lit(""))).alias("restored"))
+    """(doc_id, n_pieces, ids, score, others, restored) for every row of ``docs``: the ids
+    of the best segmentation, its score, the next best ones, and whether the ids decode to
+    the text again. Null and empty texts have no ids and a score of 0."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    ids = pa.list_(pa.int32())
+    other = pa.list_(pa.struct([("ids", ids), ("score", pa.float64())]))
+
+    def encode(batches):
+        segmenter = _segmenter(shared.value, n_best)
+        for batch in chain.from_iterable(_slices(b) for b in batches):
+            texts = [t or "" for t in batch.column("text").to_pylist()]
+            found = [segmenter.encode(t) for t in texts]
+            best = [f[0][1] for f in found]
+            yield pa.RecordBatch.from_arrays([
+                batch.column("doc_id"), pa.array(map(len, best), pa.int64()), pa.array(best, ids),
+                pa.array([f[0][0] for f in found], pa.float64()),
+                pa.array([[{"ids": i, "score": s} for s, i in f[1:]] for f in found], other),
+                pa.array([segmenter.decode(i.tolist()) == t for i, t in zip(best, texts)], pa.bool_()),
+            ], names=["doc_id", "n_pieces", "ids", "score", "others", "restored"])
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(
+        encode, f"doc_id {id_type}, n_pieces long, ids array<int>, score double, "
+                "others array<struct<ids: array<int>, score: double>>, restored boolean")
+
+
+def _slices(batch: pa.RecordBatch):
+    return (batch.slice(i, ROWS_AT_ONCE) for i in range(0, batch.num_rows, ROWS_AT_ONCE))
 
 
 def document_segmentations(spark: SparkSession, root: str) -> DataFrame:
