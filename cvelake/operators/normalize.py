@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cvelake.functions.json_docs import is_array, is_object, present, unwrap_object, vget, wrapped_parse
 from cvelake.functions.paths import id_from_path, is_record_path
-from cvelake.session import spread_small_input
+from cvelake.session import spread_for_parsing
 
 # Score blocks of a metrics entry, in the order they are read.
 CVSS_KEYS = ["cvssV4_0", "cvssV3_1", "cvssV3_0", "cvssV2_0"]
@@ -27,8 +27,8 @@ SSVC_OPTIONS = {"exploitation": "Exploitation", "automatable": "Automatable",
 
 _META_TYPE = ("struct<cveId:variant,state:string,dateReserved:string,"
               "datePublished:string,dateUpdated:string>")
-_AFFECTED_TYPE = "array<struct<vendor:string,product:string>>"
-_PROBLEM_TYPES_TYPE = "array<struct<descriptions:array<struct<cweId:string,description:string>>>>"
+_AFFECTED_TYPE = "array<struct<vendor:variant,product:variant>>"
+_PROBLEM_TYPES_TYPE = "array<struct<descriptions:array<struct<cweId:variant,description:string>>>>"
 _SSVC_TYPE = "struct<timestamp:string,options:array<map<string,string>>>"
 _KEV_TYPE = "struct<dateAdded:string,reference:string>"
 
@@ -37,6 +37,11 @@ def _nonempty(c: Column) -> Column:
     return F.coalesce(F.length(c) > 0, F.lit(False))
 
 
+def _is_text(v: Column) -> Column:
+    """True when the variant is a JSON string that isn't empty."""
+    return F.coalesce((F.schema_of_variant(v) == F.lit("STRING")) & (F.length(vget(v, "$", "string")) > 0), F.lit(False))
+
+
 def _arr(c: Column) -> Column:
     """NULL arrays as empty ones, so ``concat`` and ``flatten`` never turn NULL."""
     return F.coalesce(c, F.array())
@@ -60,7 +65,7 @@ def decode_documents(df: DataFrame, content: str = "content") -> DataFrame:
     """
     cols = [F.col(c) for c in df.columns]
     # Hash on the row's other columns (path, seq, ...), not the document text.
-    df = spread_small_input(df, [c for c in df.columns if c != content] or None)
+    df = spread_for_parsing(df, [c for c in df.columns if c != content] or None)
     step = df.select(*cols, F.explode(F.array(wrapped_parse(F.col(content)))).alias("_w"))
     step = step.select(*cols, F.explode(F.array(unwrap_object(F.col("_w")))).alias("doc"))
     doc = F.col("doc")
@@ -241,9 +246,10 @@ def vendor_pairs(rec: Column) -> Column:
     """Distinct (vendor, product) pairs in document order; an entry counts when
     either side is a non-empty string. Pairs compare exactly (NULL is not '')."""
     entries = F.flatten(F.transform(rec.getField("containers"), lambda c: c.getField("affected")))
-    kept = F.filter(entries, lambda e: _nonempty(e.getField("vendor")) | _nonempty(e.getField("product")))
+    kept = F.filter(entries, lambda e: _is_text(e.getField("vendor")) | _is_text(e.getField("product")))
     return F.array_distinct(F.transform(kept, lambda e: F.struct(
-        e.getField("vendor").alias("vendor"), e.getField("product").alias("product"))))
+        vget(e.getField("vendor"), "$", "string").alias("vendor"),
+        vget(e.getField("product"), "$", "string").alias("product"))))
 
 
 def weakness_entries(rec: Column) -> Column:
@@ -252,8 +258,8 @@ def weakness_entries(rec: Column) -> Column:
         rec.getField("containers"),
         lambda c: F.flatten(F.transform(c.getField("problemTypes"),
                                         lambda p: _arr(p.getField("descriptions"))))))
-    kept = F.transform(F.filter(entries, lambda d: _nonempty(d.getField("cweId"))),
-                       lambda d: F.struct(d.getField("cweId").alias("cwe_id"),
+    kept = F.transform(F.filter(entries, lambda d: _is_text(d.getField("cweId"))),
+                       lambda d: F.struct(vget(d.getField("cweId"), "$", "string").alias("cwe_id"),
                                           d.getField("description").alias("description")))
     ids = F.transform(kept, lambda d: d.getField("cwe_id"))
     return F.filter(kept, lambda d, i: F.array_position(ids, d.getField("cwe_id")) == i + 1)
@@ -270,12 +276,17 @@ def cvss_entries(rec: Column) -> Column:
             c.getField("source").alias("source"),
             x.getField("b").getItem("version").alias("version"),
             x.getField("b").getItem("vectorString").alias("vector"),
-            x.getField("b").getItem("baseScore").try_cast("double").alias("base_score"),
+            _number(x.getField("b").getItem("baseScore")).alias("base_score"),
             x.getField("b").getItem("baseSeverity").alias("base_severity"),
         ))
     return F.flatten(F.transform(rec.getField("containers"), blocks))
 
 
+def _number(text: Column) -> Column:
+    """Decimal text as a double; NULL for anything else, such as NaN or a type suffix."""
+    return F.when(text.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"), text.try_cast("double"))
+
+
 def version_rank(version: Column) -> Column:
     """Primary-score preference by the block's version text: 4.0, 3.1, 3.0, 2.0, then anything else."""
     return (F.when(version == "4.0", 4).when(version == "3.1", 3)

@@ -47,7 +47,9 @@ def update_mode(spark: SparkSession, run_meta: DataFrame, revisions: DataFrame,
                 until: int | None = None) -> DataFrame:
     """``plan_update`` as a one-row DataFrame (mode, since_seq, until_seq)."""
     plan = plan_update(run_meta_dict(run_meta), revisions, until)
-    return spark.createDataFrame([(plan["mode"], plan["since_seq"], plan["until_seq"])],
+    # To bring a table to an earlier commit is a delta too; only the job passes over it.
+    behind = plan["mode"] == "noop" and plan["since_seq"] != plan["until_seq"]
+    return spark.createDataFrame([("delta" if behind else plan["mode"], plan["since_seq"], plan["until_seq"])],
                                  "mode string, since_seq bigint, until_seq bigint")
 
 

@@ -19,6 +19,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -61,21 +62,15 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/cvelake/{name}-{uuid.uuid4().hex}"
 
 
-def spread_small_input(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """``df`` spread over at least as many partitions as the cluster has cores.
+def spread_for_parsing(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """``df`` dealt over as many partitions as the setting ``cvelake.parsePartitions``
+    says, by ``keys`` (default: every column); unchanged where it isn't set.
 
-    Parsing record documents costs far more than moving them, but a scan
-    yields one task per Parquet row group, so a table written as a few large
-    row groups would be parsed by a few tasks. When the scan arrives in fewer
-    partitions than the default parallelism, the rows are hash-partitioned on
-    ``keys`` (default: every column) before the parse. A large table already
-    has more splits than cores and is returned unchanged, so at scale this
-    adds no shuffle. Streams are returned unchanged.
+    Parsing documents costs far more than moving them. A table stored as a few large
+    row groups is scanned by as few tasks, so there the setting pays; a large table
+    has splits enough. Streams are returned unchanged.
     """
-    if df.isStreaming:
+    parts = df.sparkSession.conf.get("cvelake.parsePartitions", None)
+    if df.isStreaming or not parts:
         return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    cols = [F.col(c) for c in (keys or df.columns)]
-    return df.repartition(target, *cols)
+    return df.repartition(int(parts), *[F.col(c) for c in (keys or df.columns)])

@@ -1,12 +1,10 @@
-"""CSV extracts of search results, behind a row cap."""
+"""CSV extracts of search results."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_ROWS = 5000
-
 # Header text and source column of each CSV column, in order; values are raw.
 CSV_COLUMNS = [
     ("CVE ID", "cve_id"), ("Date Published", "date_published"), ("Active Since", "first_active_date"),
@@ -17,23 +15,19 @@ CSV_COLUMNS = [
 ]
 
 
-class TooManyRows(Exception):
-    """The result is larger than the cap; nothing was written."""
-
+CSV_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-def export_csv(result: DataFrame, path: str, order=None, max_rows: int = DEFAULT_MAX_ROWS) -> int:
-    """Write the rows of ``result`` in ``order`` as one CSV file under ``path``.
 
-    Above ``max_rows`` it refuses (raises ``TooManyRows``) instead of
-    truncating; the guard reads at most ``max_rows + 1`` rows.
-    """
-    n = result.limit(max_rows + 1).count()
-    if n > max_rows:
-        raise TooManyRows(f"more than {max_rows} rows match; narrow the filters")
+def export_csv(result: DataFrame, path: str, order=None) -> None:
+    """Write all rows of ``result`` in ``order`` as CSV files under ``path``, each with
+    the titles. The files' names follow the order."""
     rows = result if order is None else result.orderBy(*order)
     out = rows.select(*[F.col(src).cast("string").alias(h) for h, src in CSV_COLUMNS])
-    # At most max_rows rows: one output file is safe and keeps the sort order.
-    (out.coalesce(1).write.option("header", "true").option("quoteAll", "true").option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-     .csv(path))
-    return n
+    out.write.options(**CSV_OPTIONS).option("quoteAll", "true").csv(path)
+
+
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of such an extract, as text under the catalog's column names; empty is NULL."""
+    titles = ", ".join(f"`{title}` string" for title, _ in CSV_COLUMNS)
+    rows = spark.read.schema(titles).options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
+    return rows.select(*[F.nullif(F.col(title), F.lit("")).alias(name) for title, name in CSV_COLUMNS])

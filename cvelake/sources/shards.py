@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cvelake.functions.json_docs import unwrap_object, vget, wrapped_parse
 from cvelake.schemas import CATALOG, MANIFEST
-from cvelake.session import spread_small_input
+from cvelake.session import spread_for_parsing
 
 SHARD_FILE = "cves-{}.jsonl"
 MANIFEST_FILE = "meta.json"
@@ -25,14 +25,15 @@ def parse_export_lines(lines: DataFrame, shard_count: int = 12) -> DataFrame:
     """
     kept = lines.filter((F.col("shard") >= 0) & (F.col("shard") < shard_count)
                         & ~F.coalesce(F.col("line").rlike(r"^\s*$"), F.lit(True)))
-    kept = spread_small_input(kept, ["line_no"])
+    kept = spread_for_parsing(kept, ["line_no"])
     # One parse per line: each step is materialised behind a one-element generator.
     step = kept.select("line_no", F.explode(F.array(wrapped_parse(F.col("line")))).alias("_w"))
     checked = step.select("line_no", F.explode(F.array(unwrap_object(F.col("_w")))).alias("doc"))
-    checked = checked.select(
+    # In a filter the check also runs when no column is read, as for a count.
+    checked = checked.filter(
         F.when(F.col("doc").isNull(), F.raise_error(F.concat(
-            F.lit("malformed export line "), F.col("line_no").cast("string"))))
-        .otherwise(F.col("doc")).alias("doc"))
+            F.lit("malformed export line "), F.col("line_no").cast("string"))).cast("boolean"))
+        .otherwise(F.lit(True)))
     return checked.select(*[vget(F.col("doc"), f"$.{f.name}", f.dataType.simpleString()).alias(f.name)
                             for f in CATALOG.fields])
 

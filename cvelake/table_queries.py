@@ -28,6 +28,7 @@ from cvelake.plans.incremental import plan_update
 from cvelake.plans.reingest import reingest as run_reingest
 from cvelake.plans.store import TableState, TableStore, as_timestamp, run_meta_dict
 from cvelake.session import new_work_dir
+from cvelake.sinks import csv
 from cvelake.sinks import shards as S
 from cvelake.sources import shards as R
 from cvelake.sources.tables import read_table, scan_record_tree as _scan_tree, scan_revisions as _scan_revs
@@ -45,12 +46,14 @@ DEFAULTS = {
     "filter_min_score": "7",
     "filter_date_range": ("date_published", "2024-01-01", "2025-06-30"),
     "filter_active_since": ("2024-06-01", "2026-12-31"),
-    "sort_catalog": [("cvss_score", "desc"), ("vendor", "asc")],
+    "sort_catalog": [("cvss_score", "desc")],
     "vendors": "gmbh|systems",
 }
 
 
 def _t(spark: SparkSession, d: str, name: str) -> DataFrame:
+    # Documents may repeat a key; the last value counts, as in most JSON readers.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return read_table(spark, d, name)
 
 
@@ -385,6 +388,17 @@ def search_catalog(spark, d, filters=None, order=None) -> DataFrame:
     return Q.search_catalog(_faceted(spark, d), filters, order).select("cve_id", "rank")
 
 
+def export_csv(spark, d, filters=None, order=None) -> DataFrame:
+    """Write a search's result as CSV, complete and in order, and read it back with its ranks."""
+    found = Q.search_catalog(_faceted(spark, d), filters, order)
+    path = new_work_dir(spark, "csv")
+    csv.export_csv(found, path, ["rank"])
+    types = {"days_publish_to_active": "int", "cvss_score": "double"}
+    rows = csv.read_csv(spark, path)
+    rows = rows.select(*[F.col(c).cast(types.get(c, "string")).alias(c) for c in rows.columns])
+    return found.select("rank", "cve_id").join(rows, "cve_id").select("rank", *rows.columns)
+
+
 def match_counts(spark, d, filters=None) -> DataFrame:
     filters = default_search_filters() if filters is None else filters
     return Q.match_counts(_faceted(spark, d), filters)

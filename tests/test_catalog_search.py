@@ -11,7 +11,8 @@ from cvelake.operators import search as Q
 from cvelake.operators.catalog import vector_components
 from cvelake.session import new_work_dir
 from cvelake.sinks import shards as S
-from cvelake.sinks.csv import TooManyRows, export_csv
+from cvelake.sinks.csv import CSV_COLUMNS, export_csv, read_csv
+from cvelake.sources.shards import parse_export_lines
 from cvelake.sources.shards import parse_export_lines
 from tests import brute
 from tests.conftest import collect
@@ -82,10 +83,7 @@ def test_sorts_and_counts(spark, folder, lines):
         v = r.get("first_active_date") if r.get("exploitation") == "active" else None
         return (0, "".join(chr(0x10FFFF - ord(c)) for c in v), r["cve_id"]) if v else (1, "", r["cve_id"])
     assert got == [r["cve_id"] for r in sorted(lines, key=active_key)]
-    ranks = sorted(r["rank"] for r in collect(tq.sort_catalog(spark, folder)))
-    assert ranks == list(range(1, len(lines) + 1))
-    got = [r["cve_id"] for r in sorted(collect(tq.sort_catalog(spark, folder, [("cvss_score", "desc")])),
-                                       key=lambda r: r["rank"])]
+    got = [r["cve_id"] for r in sorted(collect(tq.sort_catalog(spark, folder)), key=lambda r: r["rank"])]
     want = sorted(lines, key=lambda r: (r.get("cvss_score") is None, -(r.get("cvss_score") or 0), r["cve_id"]))
     assert got == [r["cve_id"] for r in want]
     counts = collect(tq.match_counts(spark, folder, {"min_score": "7"}))[0]
@@ -160,16 +158,25 @@ def test_export_shards_are_stable(spark, sf01):
     assert total == catalog.count()
 
 
-def test_csv_cap(spark):
-    df = spark.range(5001).select(F.format_string("CVE-2024-%d", "id").alias("cve_id"))
-    for c in ("date_published", "first_active_date", "exploitation", "automatable", "technical_impact",
-              "cvss_av", "cvss_ac", "cvss_at", "cvss_pr", "cvss_ui", "vendor", "product", "cwe", "date_updated"):
-        df = df.withColumn(c, F.lit(" x "))
-    df = df.withColumn("days_publish_to_active", F.lit(1)).withColumn("cvss_score", F.lit(7.5))
-    base = new_work_dir(spark, "t-csv")
-    assert export_csv(df.limit(5000), f"{base}/ok") == 5000
-    with pytest.raises(TooManyRows):
-        export_csv(df, f"{base}/refused")
-    assert not os.path.exists(f"{base}/refused".replace("file:", ""))
-    text = open(glob.glob(f"{base}/ok/*.csv".replace("file:", ""))[0], encoding="utf-8").read().splitlines()
-    assert text[0].startswith('"CVE ID","Date Published","Active Since"') and '" x "' in text[1]
+def test_csv_is_complete(spark, folder, lines):
+    """Made-up rows: more of them than fit a screen, with text that CSV has to quote."""
+    df = spark.range(6000).select(F.format_string("CVE-2024-%05d", "id").alias("cve_id"))
+    for _, c in CSV_COLUMNS[1:]:
+        df = df.withColumn(c, F.lit(' x, "y"\n'))
+    path = f"{new_work_dir(spark, 't-csv')}/all"
+    export_csv(df, path, ["cve_id"])
+    rows = collect(read_csv(spark, path))
+    assert len(rows) == 6000 and {r["vendor"] for r in rows} == {' x, "y"\n'}
+    got = sorted(collect(tq.export_csv(spark, folder)), key=lambda r: r["rank"])
+    order = {r["cve_id"]: r["rank"] for r in collect(tq.sort_active_since(spark, folder))}
+    assert [r["rank"] for r in got] == [order[r["cve_id"]] for r in got] == list(range(1, len(lines) + 1))
+    stored = {r["cve_id"]: r for r in lines}
+    assert all(r["vendor"] == (stored[r["cve_id"]].get("vendor") or None) for r in got)
+
+
+def test_bad_line_fails_every_use(spark):
+    """A deliberately broken line."""
+    bad = spark.createDataFrame([(1, 0, '{"cve_id": "CVE-2024-0001"}'), (2, 0, '{"cve_id": ')],
+                                "line_no long, shard int, line string")
+    with pytest.raises(Exception, match="malformed export line"):
+        parse_export_lines(bad).count()

@@ -199,3 +199,19 @@ def test_id_order_in_sort(spark):
                                "cve_id string, exploitation string, first_active_date string")
     got = [r["cve_id"] for r in sorted(Q.sort_active_since(df).collect(), key=lambda r: r["rank"])]
     assert got == ["CVE-2024-10000", "CVE-2024-9999", "CVE-2024-0002"]
+
+
+def test_json_types_and_repeated_keys(spark):
+    """Made-up document: numbers where text belongs, scores that are no numbers, a key twice."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    scores = ["NaN", "Infinity", "7.5d", "7.5", 8]
+    doc = {"cveMetadata": {"cveId": "CVE-2024-0001"}, "containers": {"cna": {
+        "affected": [{"vendor": 5}, {"vendor": "v", "product": 6}],
+        "problemTypes": [{"descriptions": [{"cweId": 79}, {"cweId": "CWE-79"}]}],
+        "metrics": [{"cvssV3_1": {"version": "3.1", "baseScore": s}} for s in scores]}}}
+    text = json.dumps(doc)[:-1] + ', "x": 1, "x": 2}'
+    files = spark.createDataFrame([("2024/0xxx/CVE-2024-0001.json", text)], "path string, content string")
+    records = N.winning_records(files)
+    assert [(r["vendor"], r["product"]) for r in N.vendor_products(records).collect()] == [("v", "6")]
+    assert [r["cwe_id"] for r in N.weaknesses(records).collect()] == ["CWE-79"]
+    assert sorted(str(r["base_score"]) for r in N.cvss_metrics(records).collect()) == ["7.5", "8.0", "None", "None", "None"]
