@@ -159,7 +159,7 @@ def license_matches(text: Column) -> Column:
     rules = signatures()
     table = F.array(*[F.struct(F.lit(r.label).alias("label"), F.lit(r.keyword).alias("keyword"),
                                F.lit(r.pattern).alias("pattern"), F.lit(r.priority).alias("priority")) for r in rules])
-    low = F.lower(text)
+    low = F.regexp_replace(F.lower(text), r"\s+", " ")  # a keyword may run over a line end
     due = F.filter(table, lambda r: F.contains(low, r["keyword"]))
     found = F.flatten(F.transform(due, lambda r: F.transform(
         match_spans(text, r["pattern"]),

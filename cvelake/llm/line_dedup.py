@@ -140,7 +140,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, count:
     runs = fresh_name(docs, "runs")
     # A merge join at every size: the passages grow with the corpus and are never broadcast.
     passages = found.withColumnRenamed("runs", runs).hint("merge")
-    joined = docs.join(passages, same_document(docs, found), "left").drop("_id", "_content")
+    joined = docs.join(passages, same_document(docs, found), "left").drop(found["_id"], found["_content"])
     text = without_lines(F.col("text"), F.col(runs))
     columns = [text.alias(c) if c == "text" else F.col(c) for c in docs.columns]
     if count:

@@ -208,9 +208,9 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), F.col("doc_id").alias("_id"),
                            F.col("content").alias("_content")))
     stays = near_duplicates(docs).groupBy("root").agg(first.alias("first")).select("first._id", "first._content")
-    name = fresh_name(docs, "content")
-    kept = docs.join(stays, same_document(docs, stays)).withColumn(name, F.col("_content"))
-    return kept.drop("_id", "_content").dropDuplicates(["doc_id", name]).drop(name)
+    name = fresh_name(docs, "text_hash")
+    kept = docs.join(stays, same_document(docs, stays)).withColumn(name, stays["_content"])
+    return kept.drop(stays["_id"], stays["_content"]).dropDuplicates(["doc_id", name]).drop(name)
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
