@@ -160,7 +160,8 @@ def license_matches(text: Column) -> Column:
     table = F.array(*[F.struct(F.lit(r.label).alias("label"), F.lit(r.keyword).alias("keyword"),
                                F.lit(r.pattern).alias("pattern"), F.lit(r.priority).alias("priority")) for r in rules])
     low = F.regexp_replace(F.lower(text), r"\s+", " ")  # a keyword may run over a line end
-    due = F.filter(table, lambda r: F.contains(low, r["keyword"]))
+    # As the element of an array, the text is prepared once and not for every signature.
+    due = F.transform(F.array(low), lambda t: F.filter(table, lambda r: F.contains(t, r["keyword"])))[0]
     found = F.flatten(F.transform(due, lambda r: F.transform(
         match_spans(text, r["pattern"]),
         lambda s: F.struct(s["start"], s["end"], r["priority"].alias("priority"), r["label"].alias("label")))))
