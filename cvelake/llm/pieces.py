@@ -54,12 +54,6 @@ def chunk_keys(text: str) -> list[str]:
     return text.replace("\n", " \n").split(" ")
 
 
-def split_marks(key: str) -> tuple[str, str]:
-    """A chunk's text and the marks behind it, if they can be encoded apart."""
-    stem = key.rstrip(MARKS)
-    return (stem, key[len(stem):]) if stem and stem[-1].isalpha() else (key, "")
-
-
 class RecentlyUsed:
     """A bounded mapping that forgets what hasn't been used for longest, roughly: when
     the newer of two generations is full, the older one is dropped."""

@@ -10,7 +10,7 @@ segmentations of a text follow from those of its chunks.
 from __future__ import annotations
 
 from heapq import heappop, heappush, nsmallest
-from itertools import chain, product
+from itertools import chain, groupby, product
 
 import numpy as np
 import pandas as pd
@@ -19,10 +19,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cvelake.llm.common import corpus_table
-from cvelake.llm.pieces import SPACE, RecentlyUsed, chunk_keys, load_processor, read_model, split_marks
+from cvelake.llm.pieces import SPACE, RecentlyUsed, chunk_keys, load_processor, read_model
 
 N_BEST = 2
 KNOWN_CHUNKS = 150_000  # in each generation of a worker's memory, which takes some 200 MB
+CHUNKS_AT_ONCE = 20_000  # searched together, in some 30 MB
 ROWS_AT_ONCE = 256  # documents whose ids are held before they are passed on
 # A character without a piece is spelt in bytes, each scored this much below the worst piece.
 BYTE_PENALTY = 10.0
@@ -53,7 +54,21 @@ class Segmenter:
         for piece in list(self.pieces):
             for k in range(1, len(piece)):
                 self.pieces.setdefault(piece[:k])
-        self.known, self.parts = RecentlyUsed(KNOWN_CHUNKS), RecentlyUsed(KNOWN_CHUNKS // 4)
+        self.known = RecentlyUsed(KNOWN_CHUNKS)
+        # The same as a prefix tree in arrays: steps[i] is a parent and a character, and
+        # leads to node i + 1. Shorter ones come first, so the steps are in order.
+        self.longest = max(map(len, self.pieces))
+        number, steps = {"": 0}, []
+        by_size = sorted(self.pieces, key=len)
+        for _, names in groupby(by_size, len):
+            for step, name in sorted((number[p[:-1]] << 21 | ord(p[-1]), p) for p in names):
+                steps.append(step)
+                number[name] = len(steps)
+        self.steps = np.array(steps)
+        values = [self.pieces[p] or ((0,), float("-inf")) for p in list(number)[1:]]
+        self.node_ids = np.array([0] + [ids[0] for ids, _ in values])
+        self.node_scores = np.array([float("-inf")] + [score for _, score in values])
+        self.byte_ids = np.array([self.bytes[b] for b in range(256)])
 
     def best_of_chunk(self, chunk: str) -> list[tuple[float, tuple[int, ...]]]:
         """The ``n_best`` best (score, ids) of one chunk, best first."""
@@ -102,49 +117,103 @@ class Segmenter:
             found.append((-loss, tuple(ids)))
         return found
 
-    def _recalled(self, chunk: str, key: str) -> list[tuple[float, tuple[int, ...]]]:
-        """``best_of_chunk`` from memory if it is there under ``key``."""
-        best = self.parts.get(key)
-        if best is None:
-            best = self.best_of_chunk(chunk)
-            self.parts.put(key, best)
-        return best
-
-    def _chunk(self, key: str) -> tuple:
-        """(ids, score, what the second choice loses, all choices) of a chunk as
-        ``chunk_keys`` gives it."""
-        known = self.known.get(key)
-        if known is None:
-            stem, marks = split_marks(key)
-            best = self._recalled(stem if stem[:1] == "\n" else SPACE + stem.replace(" ", SPACE), stem)
-            if marks:
-                pairs = [(a + b, x + y) for a, x in best for b, y in self._recalled(marks, SPACE + marks)]
-                best = nsmallest(self.n_best, pairs, key=lambda p: -p[0])
-            loss = best[0][0] - best[1][0] if len(best) > 1 else float("inf")
-            known = (best[0][1], best[0][0], loss, best)
-            self.known.put(key, known)
-        return known
-
-    def encode(self, text: str | None) -> list[tuple[float, np.ndarray]]:
-        """The ``n_best`` best (score, ids) of a text, best first."""
-        keys = chunk_keys(text or "")
+    def search_forward(self, chunks: list[str]) -> list[tuple[tuple[int, ...], float, float]]:
+        """(ids, score, loss) of the best segmentation of each chunk; ``loss`` is how much
+        worse the second best one is. One forward pass serves all chunks: place by place,
+        each takes the best of the pieces that end there. The second best segmentation
+        leaves the best one where that costs least, by the same scores."""
+        sizes = np.fromiter(map(len, chunks), np.int64, len(chunks))
+        order = np.argsort(-sizes, kind="stable")  # so those that reach a place come first
+        sizes = sizes[order]
+        chars = np.frombuffer("".join([chunks[i] for i in order]).encode("utf-32-le"), np.uint32).astype(np.int64)
+        first = np.cumsum(sizes) - sizes
+        base = first + np.arange(len(chunks))  # each chunk has a place more than characters
+        # The prefix tree's node of each piece by its last character, longest pieces first.
+        nodes = np.zeros((len(chars), self.longest), np.int32)
+        left = np.repeat(first + sizes, sizes) - np.arange(len(chars))
+        start, node = np.arange(len(chars)), np.zeros(len(chars), np.int64)
+        for size in range(self.longest):
+            inside = left[start] > size
+            start, node = start[inside], node[inside]
+            step = node << 21 | chars[start + size]
+            at = np.minimum(np.searchsorted(self.steps, step), len(self.steps) - 1)
+            known = self.steps[at] == step
+            start, node = start[known], at[known] + 1
+            nodes[start + size, -1 - size] = node
+        n_bytes = 1 + (chars > 0x7F) + (chars > 0x7FF) + (chars > 0xFFFF)
+        spelt = np.isneginf(self.node_scores[nodes[:, -1]])
+
+        score = np.zeros(len(chars) + len(chunks))
+        loss, back = np.zeros(len(score)), np.zeros(len(score), np.int64)
+        before = np.arange(self.longest, 0, -1)
+        for i in range(sizes[0]):
+            here = np.arange(np.searchsorted(-sizes, -i))
+            char, place = first[here] + i, base[here] + i + 1
+            ways = self.node_scores[nodes[char]]
+            ways[:, -1] = np.where(spelt[char], self.byte_score * n_bytes[char], ways[:, -1])
+            ways += score[np.maximum(place[:, None] - before, 0)]
+            best = ways.argmax(axis=1)
+            score[place], back[place] = ways[here, best], before[best]
+            ways[here, best] = -np.inf
+            loss[place] = score[place] - ways.max(axis=1)
+
+        used, least = np.zeros(len(score), bool), np.full(len(chunks), np.inf)
+        place, chunk = base + sizes, np.arange(len(chunks))
+        while len(chunk):
+            used[place] = True
+            least[chunk] = np.minimum(least[chunk], loss[place])
+            place = place - back[place]
+            more = place > base[chunk]
+            place, chunk = place[more], chunk[more]
+        place = np.flatnonzero(used)
+        chunk = np.searchsorted(base, place, side="right") - 1
+        char = place - chunk - 1
+        by_bytes = spelt[char] & (back[place] == 1)
+        n_ids = np.where(by_bytes, n_bytes[char], 1)
+        ids = np.repeat(np.where(by_bytes, -1, self.node_ids[nodes[char, -back[place]]]), n_ids)
+        spelling = chars[char[by_bytes]].astype(np.uint32).tobytes().decode("utf-32-le").encode()
+        ids[ids < 0] = self.byte_ids[np.frombuffer(spelling, np.uint8)]
+        ends = np.cumsum(np.bincount(chunk, n_ids, len(chunks)).astype(np.int64)).tolist()
+        ids, found = ids.tolist(), [None] * len(chunks)
+        for i, a, b, s, less in zip(order.tolist(), [0, *ends], ends, score[base + sizes].tolist(), least.tolist()):
+            found[i] = (tuple(ids[a:b]), s, less)
+        return found
+
+    def _look_up(self, keys: set[str]) -> dict[str, tuple]:
+        """``search_forward`` of chunks as ``chunk_keys`` gives them, from memory if there."""
+        found = {k: self.known.get(k) for k in keys}
+        new = [k for k, known in found.items() if known is None]
+        for i in range(0, len(new), CHUNKS_AT_ONCE):
+            part = new[i:i + CHUNKS_AT_ONCE]
+            for key, result in zip(part, self.search_forward([_as_encoded(k) for k in part])):
+                found[key] = result
+                self.known.put(key, result)
+        return found
+
+    def encode(self, texts: list[str | None]) -> list[list[tuple[float, np.ndarray]]]:
+        """The ``n_best`` best (score, ids) of each text, best first."""
+        keys = [chunk_keys(t or "") for t in texts]
+        known = self._look_up(set(chain.from_iterable(keys)))
+        return [self._joined(k, list(map(known.__getitem__, k))) for k in keys]
+
+    def _joined(self, keys: list[str], chunks: list[tuple]) -> list[tuple[float, np.ndarray]]:
         if not keys:
             return [(0.0, np.zeros(0, np.int32))]
-        chunks = [c or self._chunk(k) for c, k in zip(map(self.known.new.get, keys), keys)]
-        ids, scores, losses, choices = zip(*chunks)
+        ids, scores, losses = zip(*chunks)
         score, best = sum(scores), np.fromiter(chain.from_iterable(ids), np.int32)
         found = [(score, best)]
         if self.n_best > 1:
             # Only the chunks that lose least by their second choice can change.
             weak = sorted(nsmallest(self.n_best - 1, range(len(keys)), key=losses.__getitem__))
+            choices = [self.best_of_chunk(_as_encoded(keys[i])) for i in weak]
             options = []
-            for choice in product(*(range(len(choices[i])) for i in weak)):
-                options.append((sum(scores[i] - choices[i][k][0] for i, k in zip(weak, choice)), choice))
+            for choice in product(*(range(len(c)) for c in choices)):
+                options.append((sum(c[0][0] - c[k][0] for c, k in zip(choices, choice)), choice))
             starts = [sum(map(len, ids[:i])) for i in weak]
             for less, choice in nsmallest(self.n_best, options)[1:]:
                 parts, done = [], 0
-                for i, start, k in zip(weak, starts, choice):
-                    parts += [best[done:start], choices[i][k][1]]
+                for i, start, c, k in zip(weak, starts, choices, choice):
+                    parts += [best[done:start], c[k][1]]
                     done = start + len(ids[i])
                 found.append((score - less, np.concatenate([*parts, best[done:]]).astype(np.int32)))
         return found
@@ -156,6 +225,11 @@ class Segmenter:
         return text[1:] if text[:1] == " " else text
 
 
+def _as_encoded(key: str) -> str:
+    """The text of a chunk that ``chunk_keys`` gives as ``key``, as pieces write it."""
+    return key if key[:1] == "\n" else SPACE + key.replace(" ", SPACE)
+
+
 _worker: dict = {}
 
 
@@ -190,7 +264,7 @@ def encode_documents(docs: DataFrame, model: bytes, n_best: int = N_BEST) -> Dat
         segmenter = _segmenter(shared.value, n_best)
         for batch in chain.from_iterable(_slices(b) for b in batches):
             texts = [t or "" for t in batch.column("text").to_pylist()]
-            found = [segmenter.encode(t) for t in texts]
+            found = segmenter.encode(texts)
             best = [f[0][1] for f in found]
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array(map(len, best), pa.int64()), pa.array(best, ids),
