@@ -19,11 +19,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cvelake.llm.common import corpus_table
-from cvelake.llm.pieces import SPACE, RecentlyUsed, chunk_keys, load_processor, read_model
+from cvelake.llm.pieces import SPACE, chunk_keys, load_processor, read_model
 
 N_BEST = 2
-KNOWN_CHUNKS = 150_000  # in each generation of a worker's memory, which takes some 200 MB
-CHUNKS_AT_ONCE = 20_000  # searched together, in some 30 MB
+KNOWN_CHUNKS = 500_000  # in a worker's memory, which takes some 120 MB
+CHUNKS_AT_ONCE = 10_000  # searched together
 ROWS_AT_ONCE = 256  # documents whose ids are held before they are passed on
 # A character without a piece is spelt in bytes, each scored this much below the worst piece.
 BYTE_PENALTY = 10.0
@@ -54,7 +54,7 @@ class Segmenter:
         for piece in list(self.pieces):
             for k in range(1, len(piece)):
                 self.pieces.setdefault(piece[:k])
-        self.known = RecentlyUsed(KNOWN_CHUNKS)
+        self._forget()
         # The same as a prefix tree in arrays: steps[i] is a parent and a character, and
         # leads to node i + 1. Shorter ones come first, so the steps are in order.
         self.longest = max(map(len, self.pieces))
@@ -117,15 +117,14 @@ class Segmenter:
             found.append((-loss, tuple(ids)))
         return found
 
-    def search_forward(self, chunks: list[str]) -> list[tuple[tuple[int, ...], float, float]]:
-        """(ids, score, loss) of the best segmentation of each chunk; ``loss`` is how much
-        worse the second best one is. One forward pass serves all chunks: place by place,
+    def search_forward(self, chunks: list[str]) -> tuple[np.ndarray, ...]:
+        """The best segmentations of ``chunks``, which come longest first: all their ids in
+        a row, the number of ids of each, its score, and how much worse its second best
+        one is. One forward pass serves all chunks: place by place,
         each takes the best of the pieces that end there. The second best segmentation
         leaves the best one where that costs least, by the same scores."""
         sizes = np.fromiter(map(len, chunks), np.int64, len(chunks))
-        order = np.argsort(-sizes, kind="stable")  # so those that reach a place come first
-        sizes = sizes[order]
-        chars = np.frombuffer("".join([chunks[i] for i in order]).encode("utf-32-le"), np.uint32).astype(np.int64)
+        chars = np.frombuffer("".join(chunks).encode("utf-32-le"), np.uint32).astype(np.int64)
         first = np.cumsum(sizes) - sizes
         base = first + np.arange(len(chunks))  # each chunk has a place more than characters
         # The prefix tree's node of each piece by its last character, longest pieces first.
@@ -149,11 +148,12 @@ class Segmenter:
         for i in range(sizes[0]):
             here = np.arange(np.searchsorted(-sizes, -i))
             char, place = first[here] + i, base[here] + i + 1
-            ways = self.node_scores[nodes[char]]
+            reach = min(i + 1, self.longest)  # no piece starts before its chunk
+            ways = self.node_scores[nodes[char, -reach:]]
             ways[:, -1] = np.where(spelt[char], self.byte_score * n_bytes[char], ways[:, -1])
-            ways += score[np.maximum(place[:, None] - before, 0)]
+            ways += score[place[:, None] - before[-reach:]]
             best = ways.argmax(axis=1)
-            score[place], back[place] = ways[here, best], before[best]
+            score[place], back[place] = ways[here, best], reach - best
             ways[here, best] = -np.inf
             loss[place] = score[place] - ways.max(axis=1)
 
@@ -170,51 +170,57 @@ class Segmenter:
         char = place - chunk - 1
         by_bytes = spelt[char] & (back[place] == 1)
         n_ids = np.where(by_bytes, n_bytes[char], 1)
-        ids = np.repeat(np.where(by_bytes, -1, self.node_ids[nodes[char, -back[place]]]), n_ids)
+        ids = np.repeat(np.where(by_bytes, -1, self.node_ids[nodes[char, -back[place]]]), n_ids).astype(np.int32)
         spelling = chars[char[by_bytes]].astype(np.uint32).tobytes().decode("utf-32-le").encode()
         ids[ids < 0] = self.byte_ids[np.frombuffer(spelling, np.uint8)]
-        ends = np.cumsum(np.bincount(chunk, n_ids, len(chunks)).astype(np.int64)).tolist()
-        ids, found = ids.tolist(), [None] * len(chunks)
-        for i, a, b, s, less in zip(order.tolist(), [0, *ends], ends, score[base + sizes].tolist(), least.tolist()):
-            found[i] = (tuple(ids[a:b]), s, less)
-        return found
-
-    def _look_up(self, keys: set[str]) -> dict[str, tuple]:
-        """``search_forward`` of chunks as ``chunk_keys`` gives them, from memory if there."""
-        found = {k: self.known.get(k) for k in keys}
-        new = [k for k, known in found.items() if known is None]
+        return ids, np.bincount(chunk, n_ids, len(chunks)).astype(np.int64), score[base + sizes], least
+
+    def _learn(self, keys: set[str]) -> None:
+        """Have the best segmentations of the chunks ``keys`` in memory. When that is
+        full, all others are forgotten."""
+        if len(self.rows) + len(keys - self.rows.keys()) > KNOWN_CHUNKS:
+            self._forget()
+        new = sorted(((_as_encoded(k), k) for k in keys - self.rows.keys()), key=lambda c: -len(c[0]))
+        found = [(self.ids, self.n_ids, self.scores, self.losses)]
         for i in range(0, len(new), CHUNKS_AT_ONCE):
-            part = new[i:i + CHUNKS_AT_ONCE]
-            for key, result in zip(part, self.search_forward([_as_encoded(k) for k in part])):
-                found[key] = result
-                self.known.put(key, result)
-        return found
+            found.append(self.search_forward([c for c, _ in new[i:i + CHUNKS_AT_ONCE]]))
+        if new:
+            self.rows.update(zip((k for _, k in new), range(len(self.rows), len(self.rows) + len(new))))
+            self.ids, self.n_ids, self.scores, self.losses = map(np.concatenate, zip(*found))
+            self.starts = np.cumsum(self.n_ids) - self.n_ids
+
+    def _forget(self) -> None:
+        self.rows: dict[str, int] = {}  # where the arrays have a chunk
+        self.ids, self.n_ids, self.starts = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.scores, self.losses = np.zeros(0), np.zeros(0)
 
     def encode(self, texts: list[str | None]) -> list[list[tuple[float, np.ndarray]]]:
         """The ``n_best`` best (score, ids) of each text, best first."""
         keys = [chunk_keys(t or "") for t in texts]
-        known = self._look_up(set(chain.from_iterable(keys)))
-        return [self._joined(k, list(map(known.__getitem__, k))) for k in keys]
+        self._learn(set(chain.from_iterable(keys)))
+        return [self._joined(k) for k in keys]
 
-    def _joined(self, keys: list[str], chunks: list[tuple]) -> list[tuple[float, np.ndarray]]:
+    def _joined(self, keys: list[str]) -> list[tuple[float, np.ndarray]]:
         if not keys:
             return [(0.0, np.zeros(0, np.int32))]
-        ids, scores, losses = zip(*chunks)
-        score, best = sum(scores), np.fromiter(chain.from_iterable(ids), np.int32)
+        rows = np.fromiter(map(self.rows.__getitem__, keys), np.int64, len(keys))
+        n_ids = self.n_ids[rows]
+        starts = np.cumsum(n_ids) - n_ids
+        best = self.ids[np.repeat(self.starts[rows] - starts, n_ids) + np.arange(n_ids.sum())]
+        score = float(self.scores[rows].sum())
         found = [(score, best)]
         if self.n_best > 1:
             # Only the chunks that lose least by their second choice can change.
-            weak = sorted(nsmallest(self.n_best - 1, range(len(keys)), key=losses.__getitem__))
+            weak = sorted(np.argsort(self.losses[rows], kind="stable")[:self.n_best - 1].tolist())
             choices = [self.best_of_chunk(_as_encoded(keys[i])) for i in weak]
             options = []
             for choice in product(*(range(len(c)) for c in choices)):
                 options.append((sum(c[0][0] - c[k][0] for c, k in zip(choices, choice)), choice))
-            starts = [sum(map(len, ids[:i])) for i in weak]
             for less, choice in nsmallest(self.n_best, options)[1:]:
                 parts, done = [], 0
-                for i, start, c, k in zip(weak, starts, choices, choice):
-                    parts += [best[done:start], c[k][1]]
-                    done = start + len(ids[i])
+                for i, c, k in zip(weak, choices, choice):
+                    parts += [best[done:starts[i]], c[k][1]]
+                    done = starts[i] + n_ids[i]
                 found.append((score - less, np.concatenate([*parts, best[done:]]).astype(np.int32)))
         return found
 
