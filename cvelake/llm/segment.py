@@ -22,7 +22,7 @@ from cvelake.llm.common import corpus_table
 from cvelake.llm.pieces import SPACE, chunk_keys, load_processor, read_model
 
 N_BEST = 2
-KNOWN_CHUNKS = 500_000  # in a worker's memory, which takes some 120 MB
+KNOWN_CHUNKS = 250_000  # in a worker's memory, which takes some 60 MB
 CHUNKS_AT_ONCE = 10_000  # searched together
 ROWS_AT_ONCE = 256  # documents whose ids are held before they are passed on
 # A character without a piece is spelt in bytes, each scored this much below the worst piece.
