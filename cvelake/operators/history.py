@@ -64,23 +64,17 @@ def snapshot_as_of(revisions: DataFrame, at: int) -> DataFrame:
 def changed_paths(revisions: DataFrame, since: int | None, until: int) -> DataFrame:
     """Record paths whose content differs between the trees at ``since`` and ``until``.
 
-    An absent path counts as NULL content. Only paths with a revision inside
-    ``(since, until]`` can differ, so those are found first and the older
-    state is looked up for them alone.
+    An absent path counts as NULL content. Texts are compared by their
+    fingerprints, taken before the shuffle, so no text is moved.
     """
-    recs = record_revisions(revisions)
-    touched = revision_range(recs, since, until).select("path").distinct()
-    upto = revision_range(recs, None, until).join(touched, "path", "left_semi")
-    if since is None:
-        agg = upto.groupBy("path").agg(F.max_by(F.col("content"), F.col("seq")).alias("new"))
-        return agg.filter(F.col("new").isNotNull()).select("path")
-    before = F.col("seq") <= F.lit(since)
-    agg = upto.groupBy("path").agg(
-        F.max_by(F.col("content"), F.col("seq")).alias("new"),
-        F.max_by(F.struct(F.col("content").alias("c")), F.when(before, F.col("seq"))).alias("old"),
+    upto = record_revisions(revision_range(revisions, None, until))
+    before = F.lit(False) if since is None else F.col("seq") <= F.lit(since)
+    prints = upto.select("path", "seq", content_fingerprint(F.col("content")).alias("print"))
+    states = prints.groupBy("path").agg(
+        F.max_by(F.col("print"), F.col("seq")).alias("new"),
+        F.max_by(F.struct("print"), F.when(before, F.col("seq"))).alias("old"),
     )
-    old = F.col("old.c")
-    return agg.filter(~old.eqNullSafe(F.col("new"))).select("path")
+    return states.filter(~F.col("old.print").eqNullSafe(F.col("new"))).select("path")
 
 
 def content_fingerprint(content: Column) -> Column:

@@ -328,7 +328,7 @@ def vector_components(spark, d) -> DataFrame:
 
 
 def record_links(spark, d) -> DataFrame:
-    return Q.record_links(_catalog(spark, d))
+    return Q.record_links(_catalog(spark, d), Q.RAW_RECORD_URL)
 
 
 def report_table(spark, d) -> DataFrame:

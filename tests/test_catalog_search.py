@@ -180,3 +180,15 @@ def test_bad_line_fails_every_use(spark):
                                 "line_no long, shard int, line string")
     with pytest.raises(Exception, match="malformed export line"):
         parse_export_lines(bad).count()
+
+
+def test_record_links(spark):
+    from cvelake.operators import search as Q
+    rows = [("CVE-2024-0001", "2024/0xxx/CVE-2024-0001.json", "active", ["CWE-79", "cwe-20", "NVD-other"]),
+            ("CVE-2024-0002", None, "poc", None)]
+    catalog = spark.createDataFrame(rows, "cve_id string, raw_file_path string, exploitation string, cwe_ids array<string>")
+    first, second = Q.record_links(catalog, "https://files.example/").orderBy("cve_id").collect()
+    assert first["record_url"].endswith("?id=CVE-2024-0001") and first["kev_url"].endswith("=CVE-2024-0001")
+    assert first["raw_file_url"] == "https://files.example/2024/0xxx/CVE-2024-0001.json"
+    assert [u.rsplit("/", 1)[1] for u in first["cwe_urls"]] == ["79.html", "20.html"]
+    assert second["raw_file_url"] is None and second["kev_url"] is None and second["cwe_urls"] == []
