@@ -7,6 +7,7 @@ passage are sure to share a fingerprint: the selected line together with a hash
 window. (The line alone wouldn't do: its first occurrence may stand in other company.)
 Each fingerprint is matched with its first occurrence in the corpus, the match is
 extended over the equal lines before and after it, and the later run is deleted.
+Lines without words are passed over throughout; those inside a run go with it.
 """
 
 from __future__ import annotations
@@ -25,27 +26,27 @@ MIN_WORDS = 50
 
 
 def line_keys(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and number of words of each line. Case and white space don't count."""
+    """Hash of each line that has words, and number of words of every line. Case and
+    white space don't count."""
     lines = [x.split() for x in (text or "").lower().encode().split(b"\n")]
-    hashes = np.fromiter((xxhash.xxh64_intdigest(b" ".join(w)) for w in lines), np.uint64, len(lines))
+    hashes = np.array([xxhash.xxh64_intdigest(b" ".join(w)) for w in lines if w], np.uint64)
     return hashes.view(np.int64), np.fromiter(map(len, lines), np.int32, len(lines))
 
 
 def select_minima(hashes: np.ndarray, words: np.ndarray, min_words: int = MIN_WORDS) -> list[tuple[int, int]]:
     """(position, fingerprint) of the smallest line hash (of equal ones the last) in
-    the shortest run of at least ``min_words`` words that ends at each line. Lines
-    without words are passed over. Of equal positions and fingerprints one is returned."""
-    full = np.flatnonzero(words)
-    values, ends = hashes[full].tolist(), np.cumsum(words[full])
+    the shortest run of at least ``min_words`` words that ends at each line. Every line
+    given has words. Of equal positions and fingerprints one is returned."""
+    values, ends = hashes.tolist(), np.cumsum(words)
     # The run that ends at line i starts at the last line with min_words up to i.
-    starts = np.searchsorted(ends - words[full], ends - min_words, side="right") - 1
+    starts = np.searchsorted(ends - words, ends - min_words, side="right") - 1
     # Prefix sums of hashes times powers of an odd number; their differences, scaled
     # to a common power, hash any run of lines at once. All modulo 2 ** 64.
     odd = np.uint64(0x9E3779B97F4A7C15)
-    powers = np.cumprod(np.concatenate([[np.uint64(1)], np.full(len(full), odd)]), dtype=np.uint64)
-    inverse = np.cumprod(np.concatenate([[np.uint64(1)], np.full(len(full), np.uint64(pow(int(odd), -1, 1 << 64)))]),
+    powers = np.cumprod(np.concatenate([[np.uint64(1)], np.full(len(hashes), odd)]), dtype=np.uint64)
+    inverse = np.cumprod(np.concatenate([[np.uint64(1)], np.full(len(hashes), np.uint64(pow(int(odd), -1, 1 << 64)))]),
                          dtype=np.uint64)
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(hashes[full].view(np.uint64) * powers[:-1], dtype=np.uint64)])
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(hashes.view(np.uint64) * powers[:-1], dtype=np.uint64)])
     runs = ((sums[1:] - sums[starts]) * inverse[starts]).view(np.int64).tolist()
     smallest, chosen = deque(), {}
     for i, start in enumerate(starts.tolist()):
@@ -56,7 +57,7 @@ def select_minima(hashes: np.ndarray, words: np.ndarray, min_words: int = MIN_WO
             continue
         while smallest[0] < start:
             smallest.popleft()
-        chosen[int(full[smallest[0]]), runs[i]] = None
+        chosen[smallest[0], runs[i]] = None
     return list(chosen)
 
 
@@ -80,7 +81,7 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         rows = []
         for t in texts:
             hashes, words = line_keys(t)
-            chosen = np.array(select_minima(hashes, words, min_words), np.int64).reshape(-1, 2)
+            chosen = np.array(select_minima(hashes, words[words > 0], min_words), np.int64).reshape(-1, 2)
             rows.append((hashes, words, chosen[:, 0], chosen[:, 1]))
         return pd.DataFrame(rows, columns=["hashes", "words", "at", "prints"])
 
@@ -101,6 +102,8 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     def passages(own: pd.Series, words: pd.Series, other: pd.Series, matches: pd.Series) -> pd.Series:
         found = []
         for h, w, o, pairs in zip(own, words, other, matches):
+            # Matches count the lines that have words, as copies may differ in empty lines.
+            lines = np.flatnonzero(w)
             runs, reached = [], {}
             for m in sorted(pairs, key=lambda m: m["at"]):
                 at, source_at = m["at"], m["source_at"]
@@ -110,8 +113,8 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                 # times. Every line of the later run still has an equal one before it.
                 start, end = extend(h, o, at, source_at)
                 reached[at - source_at] = end
-                if w[start:end].sum() >= min_words:
-                    runs.append({"start": start, "end": end})
+                if w[lines[start:end]].sum() >= min_words:
+                    runs.append({"start": int(lines[start]), "end": int(lines[end - 1]) + 1})
             found.append(runs)
         return pd.Series(found, dtype=object)
 

@@ -74,3 +74,11 @@ def test_odd_rows(spark):
                    "d": (3, long_line, 0), "e": (3, long_line, 0), "f": (4, "own line", 1),
                    "g": (5, "", 4), "h": (6, "", 1)}
     assert remove_repeated_passages(df.limit(0), WORDS).count() == 0
+
+
+def test_copies_may_differ_in_empty_lines(spark):
+    lines = [f"{k} two three four five" for k in ("a", "b", "c")]
+    rows = [(1, "\n".join(lines)), (2, "own\n" + "\n\n \n".join(lines) + "\n\nend"), (3, "\n".join(lines[:2]))]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: (r["text"], r["gone"]) for r in remove_repeated_passages(df, WORDS, "gone").collect()}
+    assert got == {1: (rows[0][1], 0), 2: ("own\n\nend", 7), 3: (rows[2][1], 0)}
