@@ -3,7 +3,8 @@
 Every text is reduced to two histograms: its characters by class, and its words
 over a short list of common function words. The references are the typical
 histograms of each language, taken over the whole corpus. A text is rejected
-when its Jensen-Shannon distance from the nearest reference is too large, or
+when its Jensen-Shannon distance from the nearest reference, its own language's or
+that of a common one, is too large, or
 when it is too short or too repetitive to be judged at all.
 """
 
@@ -14,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cvelake.llm.common import corpus_table, fresh_name
+from cvelake.llm.common import corpus_table, fresh_name, stored
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -22,8 +23,9 @@ MAX_REPEATED_PERCENT = 50
 # chance, which shrinks with the square root of the number of words.
 MAX_CLASS_DISTANCE = (0.1, 1.1)
 MAX_COMMON_DISTANCE = (0.15, 1.6)
-# References are kept for this many languages at most, the most frequent first.
-MAX_LANGUAGES = 64
+# Every text is compared with this many languages at most, the most frequent ones, and
+# with its own.
+COMMON_LANGUAGES = 64
 RAREST = 1e-4  # share that a character class has at least, so that its logarithm exists
 
 # Function words that make up a good part of any prose in these languages.
@@ -62,6 +64,7 @@ def _byte_classes() -> np.ndarray:
 
 _CLASS = _byte_classes()
 N_CLASSES = 7
+N_SUMS = 1 + N_CLASSES + N_COMMON
 
 
 def class_histogram(raw: bytes) -> np.ndarray:
@@ -110,10 +113,14 @@ def duplicate_lines(text: str) -> int:
     return len(lines) - len(set(lines))
 
 
-def language_references(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Typical class and common-word histograms of each language, over all texts of
-    at least ``MIN_WORDS`` words. One row per language, ``MAX_LANGUAGES`` at most;
-    texts without a language form a group of their own.
+def language_of(docs: DataFrame) -> Column:
+    return F.col("lang").cast("string") if "lang" in docs.columns else F.lit("")
+
+
+def language_sums(docs: DataFrame) -> DataFrame:
+    """(lang, sums): number of texts of at least ``MIN_WORDS`` words in each language,
+    and the sums that make up its typical class and common-word histograms. Texts
+    without a language form a group of their own.
 
     Classes take the geometric mean, so that a minority of junk texts, full of
     symbols that prose hardly has, doesn't shift the reference towards them.
@@ -130,13 +137,14 @@ def language_references(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         if total:
             yield pd.DataFrame({"lang": list(total), "sums": [v.tolist() for v in total.values()]})
 
-    has_lang = "lang" in docs.columns
-    narrow = docs.select(F.col("lang").cast("string") if has_lang else F.lit("").alias("lang"), "text")
-    size = 1 + N_CLASSES + N_COMMON
-    rows = (narrow.mapInPandas(sums, "lang string, sums array<double>")
-            .groupBy("lang").agg(*[F.sum(F.col("sums")[i]).alias(f"s{i}") for i in range(size)])
-            .orderBy(F.desc("s0"), "lang").limit(MAX_LANGUAGES).collect())
-    table = np.array([list(r)[1:] for r in rows], float).reshape(-1, size)
+    narrow = docs.select(language_of(docs).alias("lang"), "text")
+    return (narrow.mapInPandas(sums, "lang string, sums array<double>")
+            .groupBy("lang").agg(F.array(*[F.sum(F.col("sums")[i]) for i in range(N_SUMS)]).alias("sums")))
+
+
+def references(sums: list) -> tuple[np.ndarray, np.ndarray]:
+    """Typical class and common-word histograms, one row for each of ``sums``."""
+    table = np.array([list(s) for s in sums], float).reshape(-1, N_SUMS)
     means = table[:, 1:] / np.maximum(table[:, :1], 1)
     classes = np.exp(means[:, :N_CLASSES])
     return classes / classes.sum(axis=1, keepdims=True), means[:, N_CLASSES:]
@@ -146,15 +154,14 @@ RESULT = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_re
           "base_failed boolean, kept boolean, class_distance double, common_distance double")
 
 
-def quality_verdict(text: Column, references: tuple[np.ndarray, np.ndarray]) -> Column:
-    """A struct column of the text's counts, distances and verdict.
+def quality_verdict(text: Column, common: tuple[np.ndarray, np.ndarray], own: Column | None = None) -> Column:
+    """A struct column of the text's counts, distances and verdict. ``own`` holds the
+    sums of the text's language if that is not among the ``common`` references.
 
     A null text counts as empty. Distances are null where there is no reference
     or the text is too short for them, and then don't reject it.
     """
-    classes, commons = references
-
-    def judge(text: str | None) -> tuple:
+    def judge(text: str | None, classes: np.ndarray, commons: np.ndarray) -> tuple:
         text = text or ""
         raw = text.encode()
         words = raw.split()
@@ -175,22 +182,45 @@ def quality_verdict(text: Column, references: tuple[np.ndarray, np.ndarray]) ->
 
     @F.pandas_udf(RESULT)
     def verdict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([judge(t) for t in texts], columns=names)
+        return pd.DataFrame([judge(t, *common) for t in texts], columns=names)
 
-    return verdict(text)
+    @F.pandas_udf(RESULT)
+    def verdict_with_own(texts: pd.Series, sums: pd.Series) -> pd.DataFrame:
+        rows = [judge(t, *(common if s is None else map(np.vstack, zip(common, references([s])))))
+                for t, s in zip(texts, sums)]
+        return pd.DataFrame(rows, columns=names)
+
+    return verdict(text) if own is None else verdict_with_own(text, own)
+
+
+def with_verdict(docs: DataFrame, name: str) -> DataFrame:
+    """``docs`` with the column ``name``, the ``quality_verdict`` of each text."""
+    table = stored(language_sums(docs), "languages")
+    top = table.orderBy(F.desc(F.col("sums")[0]), "lang").limit(COMMON_LANGUAGES + 1).collect()
+    rest, top = top[COMMON_LANGUAGES:], top[:COMMON_LANGUAGES]
+    common = references([r["sums"] for r in top])
+    if not rest:
+        return docs.withColumn(name, quality_verdict(F.col("text"), common))
+    # Only texts in the rarer languages are joined with theirs, so no language fills a task.
+    lang, own = language_of(docs), fresh_name(docs, "own")
+    is_common = F.coalesce(lang.isin([r["lang"] for r in top if r["lang"] is not None]),
+                           F.lit(any(r["lang"] is None for r in top)))
+    sums = table.select(F.col("lang").alias(own + "_lang"), F.col("sums").alias(own))
+    rare = docs.filter(~is_common).join(sums, lang.eqNullSafe(F.col(own + "_lang")), "left")
+    judged = rare.withColumn(name, quality_verdict(F.col("text"), common, F.col(own))).drop(own, own + "_lang")
+    return docs.filter(is_common).withColumn(name, quality_verdict(F.col("text"), common)).unionByName(judged)
 
 
 def quality_report(docs: DataFrame) -> DataFrame:
     """Counts, distances and the verdict of every document, one row per row of ``docs``."""
-    verdict = quality_verdict(F.col("text"), language_references(docs))
-    return docs.select("doc_id", verdict.alias("q")).select("doc_id", "q.*")
+    name = fresh_name(docs, "verdict")
+    return with_verdict(docs, name).select("doc_id", F.col(name).alias("q")).select("doc_id", "q.*")
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass the quality rules, with all their columns."""
     name = fresh_name(docs, "verdict")
-    judged = docs.withColumn(name, quality_verdict(F.col("text"), language_references(docs)))
-    return judged.filter(F.col(name)["kept"]).drop(name)
+    return with_verdict(docs, name).filter(F.col(name)["kept"]).drop(name)
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
