@@ -1,8 +1,8 @@
 """Finding licence notices by ordered signatures.
 
-Each signature is a regular expression with a keyword that its matches hold, a label
-and a priority. Texts without any keyword are passed over, and signatures are tried
-only where their own keyword stands. A match inside another one of higher priority, or
+Each signature is a regular expression with a keyword that all its matches hold, a label
+and a priority. Signatures are tried only on texts that have their keyword, whatever
+white space, commas or hyphens stand between its words. A match inside another one of higher priority, or
 of the same priority and longer, is suppressed. Everything runs in Spark's own
 functions, row by row, so nothing is shuffled.
 """
@@ -22,7 +22,7 @@ from cvelake.llm.spans import match_spans
 @dataclass(frozen=True)
 class Signature:
     label: str
-    keyword: str  # lower case
+    keyword: str  # lower case, with single spaces between words
     pattern: str
     priority: int
 
@@ -41,13 +41,14 @@ gfdl-1.3       | documentation license | (GNU )?Free Documentation License {v}1\
 gfdl-1.2       | documentation license | (GNU )?Free Documentation License {v}1\.2
 apache-2.0     | apache         | Apache (Software )?License {v}2(\.0)?
 apache-1.1     | apache         | Apache (Software )?License {v}1\.1
-mit            | mit            | (MIT|Expat) License
-mit-0          | mit            | MIT No Attribution( License)?
+mit            | mit license    | MIT License
+mit            | expat license  | Expat License
+mit-0          | mit no attribution | MIT No Attribution( License)?
 bsd-2-clause   | bsd            | (BSD 2-Clause|Simplified BSD|FreeBSD) License
 bsd-3-clause   | bsd            | (BSD 3-Clause|New BSD|Modified BSD|Revised BSD) License
 bsd-4-clause   | bsd            | (BSD 4-Clause|Original BSD) License
 0bsd           | bsd            | (Zero-Clause BSD|BSD Zero Clause) License
-isc            | isc            | ISC License
+isc            | isc license    | ISC License
 mpl-2.0        | mozilla        | Mozilla Public License {v}2(\.0)?
 mpl-1.1        | mozilla        | Mozilla Public License {v}1\.1
 epl-2.0        | eclipse        | Eclipse Public License( -)? {v}2(\.0)?
@@ -67,9 +68,9 @@ zlib           | zlib           | (zlib|zlib/libpng) License
 libpng-2.0     | png reference  | PNG Reference Library License {v}2
 openssl        | openssl        | OpenSSL License
 python-2.0     | python software | Python Software Foundation License( {v}2(\.0)?)?
-php-3.01       | php            | PHP License {v}3\.01
-ruby           | ruby           | Ruby License
-vim            | vim            | Vim License
+php-3.01       | php license    | PHP License {v}3\.01
+ruby           | ruby license   | Ruby License
+vim            | vim license    | Vim License
 postgresql     | postgresql     | PostgreSQL License
 unlicense      | unlicense      | (The )?Unlicense
 wtfpl          | what the fuck  | Do What The Fuck You Want To Public License
@@ -116,7 +117,7 @@ SCORES = (0.3, 0.6, 0.8, 0.9, 1.0)  # by priority
 
 def _spelt(words: str) -> str:
     """A name as a pattern: any case, white space or commas between words."""
-    spelt = words.replace("{v}", r"(version |v\.? ?)?").replace(" ", r"[\s,]{1,40}")
+    spelt = words.replace("{v}", r"(version |v\.?( )?)?").replace(" ", r"[\s,]{1,40}")
     return rf"(?i)(?<![\w-]){spelt}(?![\w-])"
 
 
@@ -129,15 +130,16 @@ def signatures() -> list[Signature]:
     found += [Signature(label, key, _spelt(words), int(priority)) for label, key, words, priority in split(PHRASES)]
     labels = [label for label, _, _ in names]
     for kind, title in CREATIVE_COMMONS.items():
-        found.append(Signature(f"cc-{kind}", "cc", rf"(?i)(?<![\w-])CC[\s-]{kind}(?![\w-])", 2))
+        short = f"cc {kind}".replace("-", " ")
+        found.append(Signature(f"cc-{kind}", short, rf"(?i)(?<![\w-])CC[\s-]{kind}(?![\w-])", 2))
         found.append(Signature(f"cc-{kind}", "creative commons", _spelt(f"Creative Commons {title}"), 2))
         for v in CC_VERSIONS:
             number = v.replace(".", r"\.")
-            found.append(Signature(f"cc-{kind}-{v}", "cc", rf"(?i)(?<![\w-])CC[\s-]{kind}[\s-]{number}(?![\w-])", 3))
+            found.append(Signature(f"cc-{kind}-{v}", short, rf"(?i)(?<![\w-])CC[\s-]{kind}[\s-]{number}(?![\w-])", 3))
             found.append(Signature(f"cc-{kind}-{v}", "creativecommons.org",
                                    rf"(?i)creativecommons\.org/licenses/{kind}/{number}(?![\w-])", 4))
             labels.append(f"cc-{kind}-{v}")
-    found += [Signature(label, "spdx-license-identifier",
+    found += [Signature(label, "spdx license identifier",
                         r"(?i)SPDX-License-Identifier:\s{0,9}" + label.replace(".", r"\.") + r"(-only|-or-later)?(?![\w.-])", 4)
               for label in dict.fromkeys(labels)]
     return sorted(found, key=lambda s: -s.priority)
@@ -159,14 +161,15 @@ def license_matches(text: Column) -> Column:
     rules = signatures()
     table = F.array(*[F.struct(F.lit(r.label).alias("label"), F.lit(r.keyword).alias("keyword"),
                                F.lit(r.pattern).alias("pattern"), F.lit(r.priority).alias("priority")) for r in rules])
-    low = F.regexp_replace(F.lower(text), r"\s+", " ")  # a keyword may run over a line end
-    # As the element of an array, the text is prepared once and not for every signature.
-    due = F.transform(F.array(low), lambda t: F.filter(table, lambda r: F.contains(t, r["keyword"])))[0]
+    keywords = F.array(*[F.lit(k) for k in dict.fromkeys(r.keyword for r in rules)])
+    low = F.regexp_replace(F.lower(text), r"[\s,-]+", " ")  # a keyword may run over a line end
+    # As elements of arrays, the text is prepared and searched once and not for every signature.
+    present = F.transform(F.array(low), lambda t: F.filter(keywords, lambda k: F.contains(t, k)))
+    due = F.transform(present, lambda p: F.filter(table, lambda r: F.array_contains(p, r["keyword"])))[0]
     found = F.flatten(F.transform(due, lambda r: F.transform(
         match_spans(text, r["pattern"]),
         lambda s: F.struct(s["start"], s["end"], r["priority"].alias("priority"), r["label"].alias("label")))))
-    return F.when(text.rlike("(?i)licen[cs]e|copyright|public domain|creative ?commons|cc0|cc.by|rights reserved|permission"),
-                  F.array_distinct(found).cast(MATCHES)).otherwise(F.array().cast(MATCHES))
+    return F.array_distinct(found).cast(MATCHES)
 
 
 def not_suppressed(matches: Column) -> Column:
