@@ -4,7 +4,8 @@ The benchmark is held in a BM25 inverted index whose postings are cut into block
 items, each with its greatest weight for a term (block-max WAND). Every text is cut
 into overlapping passages, and every passage is a query: blocks whose summed maxima
 stay below the threshold are skipped, the items of the others are scored exactly, and
-all items above the threshold are then compared word by word.
+all items above the threshold are then compared word by word. Items of a few words are
+looked up as they stand.
 """
 
 from __future__ import annotations
@@ -29,16 +30,24 @@ MIN_SCORE = 0.6
 # part of a run of RUN_WORDS equal words.
 MIN_OVERLAP = 0.7
 RUN_WORDS = 3
-# Shorter items can't be told from ordinary phrases.
+# Shorter items are looked up as exact sequences of words. A single word is no item.
 MIN_ITEM_WORDS = 6
 # An index is built for this much benchmark text at a time.
 MAX_INDEX_CHARS = 32_000_000
 
-# Every ASCII character that is no letter or digit separates words.
+# Every ASCII character that is no letter or digit separates words, and so do the
+# punctuation marks of other scripts.
 _SEPARATED = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
+_marks = re.compile("[\u2010-\u2027\u3000-\u3004\u3008-\u3020\u30fb\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]+")
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese have no spaces between words, so each
+# of their characters counts as a word.
+_unspaced = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff"
+                       "\uff66-\uff9f\U00020000-\U0003ffff]")
 
 
 def _words(text: str) -> list[bytes]:
+    if not text.isascii():
+        text = _unspaced.sub(r" \g<0> ", _marks.sub(" ", text))
     return text.lower().encode().translate(_SEPARATED).split()
 
 
@@ -46,10 +55,10 @@ def split_item(text: str) -> tuple[list[bytes], list[bytes]]:
     """Words of an item's question and of its answer: what follows an answer mark, or
     else the last sentence. An item of one sentence has no answer."""
     text = text.lower().strip()
-    marked = re.search(r"\n\s*(?:a|answer)\s*:", text)
+    marked = re.search(r"\n\s*(?:a|answer)\s*[:\uff1a]", text)
     if marked:
         return _words(text[:marked.start()]), _words(text[marked.end():])
-    ends = [m.end() for m in re.finditer(r"[.!?](?=\s)", text)]
+    ends = [m.end() for m in re.finditer(r"[.!?](?=\s)|[\u3002\uff01\uff1f](?=.)", text)]
     question, answer = (text[:ends[-1]], text[ends[-1]:]) if ends else (text, "")
     return _words(question), _words(answer)
 
@@ -57,10 +66,17 @@ def split_item(text: str) -> tuple[list[bytes], list[bytes]]:
 class ItemIndex:
     """Inverted index of benchmark items: term to items, and term to blocks of items."""
 
-    def __init__(self, items: list[tuple[int, str]]):
-        parts = [(i, *split_item(t or "")) for i, t in items]
+    def __init__(self, items: list[tuple[int | None, str]]):
+        parts = [(i, *split_item(t)) for i, t in items]
+        # Short items by their number of words, each with and without its answer mark.
+        self.short: dict[int, dict[tuple, set]] = {}
+        for (i, q, a), (_, text) in zip(parts, items):
+            if len(q) + len(a) < MIN_ITEM_WORDS:
+                for run in (tuple(q + a), tuple(_words(text))):
+                    if len(run) > 1:
+                        self.short.setdefault(len(run), {}).setdefault(run, set()).add(i)
         parts = sorted((p for p in parts if len(p[1]) + len(p[2]) >= MIN_ITEM_WORDS),
-                       key=lambda p: (len(p[1]) + len(p[2]), p))
+                       key=lambda p: (len(p[1]) + len(p[2]), p[1:], p[0] is None, p[0] or 0))
         self.ids = [p[0] for p in parts]
         self.parts = [(p[1], p[2]) for p in parts]
         counts = [Counter(q + a) for q, a in self.parts]
@@ -121,16 +137,21 @@ class ItemIndex:
     def leaks(self, text: str | None) -> list[dict]:
         """Items whose question and answer both stand in the text, with their best scores."""
         words = _words((text or "").lower())
+        exact = set()
+        for size, known in self.short.items():
+            for run in known.keys() & zip(*(words[k:] for k in range(size))):
+                exact |= known[run]
+        short = [{"item_id": i, "score": 1.0, "question_overlap": 1.0, "answer_overlap": 1.0} for i in exact]
         if not self.ids or not words:
-            return []
+            return short
         width, best = int(self.lengths.max()), {}
         for passage, item, score in self.search(words, width):
             near = words[passage * width:(passage + 2) * width]
             q, a = (overlap(part, near) for part in self.parts[item])
             if min(q, a) >= MIN_OVERLAP:
                 best[item] = max(best.get(item, (0,)), (score, q, a))
-        return [{"item_id": self.ids[i], "score": s, "question_overlap": q, "answer_overlap": a}
-                for i, (s, q, a) in sorted(best.items())]
+        return short + [{"item_id": self.ids[i], "score": s, "question_overlap": q, "answer_overlap": a}
+                        for i, (s, q, a) in sorted(best.items())]
 
 
 def overlap(part: list[bytes], passage: list[bytes]) -> float:
@@ -160,7 +181,7 @@ def leaks_in(text: Column, benchmark: DataFrame) -> Column:
 
     def search(part: int) -> Column:
         rows = items.filter(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).collect()
-        index = context.broadcast(ItemIndex([(r["item_id"], r["text"]) for r in rows if r["item_id"] is not None]))
+        index = context.broadcast(ItemIndex([(r["item_id"], r["text"]) for r in rows]))
 
         @F.pandas_udf(LEAKS)
         def found(texts: pd.Series) -> pd.Series:
