@@ -11,18 +11,20 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cvelake.llm.common import corpus_table
+from cvelake.llm.common import corpus_table, stored
 from cvelake.llm.tagger import Tagger, char_ids
 
 KINDS = ("email", "ip", "card", "phone")
 WINDOW, STRIDE, MARGIN = 64, 32, 12
-# The tagger is trained on this many labelled windows, the first ones of the corpus.
+# The tagger is trained on this many windows, half of them with data of each kind alike.
 TRAINING_WINDOWS = 1200
 WINDOWS_AT_ONCE = 4096
 
@@ -90,20 +92,54 @@ def tags_of(spans: list[Span], start: int) -> np.ndarray:
     return tags
 
 
-def train_tagger(docs: DataFrame, size: int = TRAINING_WINDOWS) -> Tagger | None:
-    """A tagger trained on up to ``size`` windows of ``docs``, or none if they hold no
-    data. Every phone number also serves without its plus sign."""
-    def labelled(batches):
+def labelled_windows(text: str) -> Iterator[tuple[int, list[Span]]]:
+    """Start of each window of ``text``, with the well-formed data that reaches into it."""
+    spans = sorted(enumerate(pattern_spans(text)), key=lambda s: s[1][1])
+    at, near = 0, []
+    for start in windows(text):
+        while at < len(spans) and spans[at][1][1] < start + WINDOW:
+            near.append(spans[at])
+            at += 1
+        near = [s for s in near if s[1][2] > start]
+        yield start, [s for _, s in sorted(near)]
+
+
+def training_windows(docs: DataFrame, size: int) -> list[tuple[str, bytes]]:
+    """Up to ``size`` different windows of ``docs`` with their tags: half without data, and
+    an equal share for each kind. Where one has too few, the others have more. They are
+    taken in the order of a hash, so every part of the corpus has its chance."""
+    clean = len(KINDS)
+
+    def smallest(batches):
+        groups: list[dict] = [{} for _ in range(clean + 1)]
+        limits = [1 << 63] * len(groups)
         for batch in batches:
-            rows = []
             for text in batch["text"]:
-                spans = pattern_spans(text or "")
-                for start in windows(text or ""):
-                    rows.append((text[start:start + WINDOW], tags_of(spans, start).astype(np.int8).tobytes()))
-            yield pd.DataFrame(rows, columns=["text", "tags"]).astype({"text": str})
+                for start, spans in labelled_windows(text or ""):
+                    part = text[start:start + WINDOW]
+                    rank = xxhash.xxh64_intdigest(part) >> 1
+                    for k in {s[0] for s in spans} or {clean}:
+                        if rank < limits[k] and rank not in groups[k]:
+                            groups[k][rank] = part, tags_of(spans, start).astype(np.int8).tobytes()
+                            if len(groups[k]) >= 2 * size:
+                                groups[k] = dict(sorted(groups[k].items())[:size])
+                                limits[k] = max(groups[k])
+        rows = [(k, rank, *row) for k, group in enumerate(groups) for rank, row in sorted(group.items())[:size]]
+        yield pd.DataFrame(rows, columns=["kind", "rank", "text", "tags"]).astype({"kind": "int32", "rank": "int64", "text": str})
+
+    found = stored(docs.select("text").mapInPandas(smallest, "kind int, rank long, text string, tags binary"), "windows")
+    chosen = []
+    for kind in range(clean + 1):
+        rows = found.filter(F.col("kind") == kind).distinct().orderBy("rank", "tags").limit(size).collect()
+        share = clean if kind == clean else 1
+        chosen += [(place // share, kind, r["text"], bytes(r["tags"])) for place, r in enumerate(rows)]
+    return list(dict.fromkeys(c[2:] for c in sorted(chosen)))[:size]
+
 
-    rows = docs.select("text").mapInPandas(labelled, "text string, tags binary").limit(size).collect()
-    examples = [(r["text"], np.frombuffer(r["tags"], np.int8).astype(np.int64)) for r in rows]
+def train_tagger(docs: DataFrame, size: int = TRAINING_WINDOWS) -> Tagger | None:
+    """A tagger trained on up to ``size`` windows of ``docs``, or none if no text holds
+    data. Every phone number also serves without its plus sign."""
+    examples = [(text, np.frombuffer(tags, np.int8).astype(np.int64)) for text, tags in training_windows(docs, size)]
     if not any(t.any() for _, t in examples):
         return None
     for text, tags in examples[:]:
