@@ -2,10 +2,9 @@
 
 Pages of one host come from one template. Its tokens, tags in their place and blocks of
 fixed text, occur equally often on the same pages: they share an occurrence vector.
-Tokens with equal vectors form a class; the classes found on all pages of a host, nested
-by how often they occur on a page, make up its template. What remains are the slots that
-the template leaves for each page's own text. The slots of the article are returned,
-those of menus, adverts and the like are told by the elements around them.
+Tokens with equal vectors form a class, and the classes found on most pages of a host make
+up its template. The article is told by the elements around it, apart from menus, adverts
+and the like; what the template leaves of it is the page's own text.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cvelake.llm.common import corpus_table, stored
 
-# A host needs this many pages, and a class this many tokens, to count as a template.
+# A host needs this many pages, and a class this many tags and words, to count as a template.
 MIN_PAGES = 4
 MIN_TOKENS = 3
 
@@ -60,7 +59,8 @@ def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
 
 
 def read_page(html: str | None) -> tuple[list[str], list[str]]:
-    """The blocks of text of a page's article, and its tokens: the path of each tag.
+    """The blocks of text of a page's article, and its other tokens: the path
+    of each tag, and the blocks outside the article.
 
     The article is what stands in ``article`` or ``main`` elements, or in the whole body
     if there is none. Character references are decoded, white space becomes one space.
@@ -108,7 +108,7 @@ def read_page(html: str | None) -> tuple[list[str], list[str]]:
     if not (path and path[-1][1]):
         text.append(html[at:])
     end_block()
-    return inside[True] or inside[False], tags
+    return (inside[True], tags + inside[False]) if inside[True] else (inside[False], tags)
 
 
 def host_of(url: str | None) -> str:
@@ -124,10 +124,10 @@ def host_templates(pages: DataFrame) -> DataFrame:
     """(host, fixed): for each host the blocks of text that belong to its template, as
     hashes. Hosts without any are left out."""
     def occurrences(batches):
-        """Per host and token: number of pages, and a hash of the occurrence vector,
-        which is the sum (exclusive or) of a hash for each page and count."""
+        """Per host and token: number of pages, a hash of the occurrence vector, which is
+        the sum (exclusive or) of a hash for each page and count, and number of words."""
         for batch in batches:
-            found: dict = defaultdict(lambda: [0, 0])
+            found: dict = defaultdict(lambda: [0, 0, 1])
             for url, html in zip(batch["url"], batch["html"]):
                 host = host_of(url)
                 if not host or not html:
@@ -138,36 +138,40 @@ def host_templates(pages: DataFrame) -> DataFrame:
                     counts[_key(token), False] += 1
                 for block in blocks:
                     counts[_key(block), True] += 1
+                words = {_key(block): block.count(" ") + 1 for block in blocks}
                 counts[0, False] = 1  # stands on every page, so it counts the host's pages
                 page = xxhash.xxh64_intdigest(f"{url}\n{html}")
                 for (token, is_text), n in counts.items():
                     entry = found[host, token, is_text]
                     entry[0] += 1
                     entry[1] ^= xxhash.xxh64_intdigest(n.to_bytes(8, "big"), page)
-            rows = [(*k, n, int(np.uint64(v).view(np.int64))) for k, (n, v) in found.items()]
-            yield pd.DataFrame(rows, columns=["host", "token", "is_text", "n_pages", "vector"]).astype(
-                {"host": str, "token": "int64", "is_text": bool, "n_pages": "int64", "vector": "int64"})
+                    if is_text:
+                        entry[2] = words[token]
+            rows = [(*k, n, int(np.uint64(v).view(np.int64)), w) for k, (n, v, w) in found.items()]
+            yield pd.DataFrame(rows, columns=["host", "token", "is_text", "n_pages", "vector", "words"]).astype(
+                {"host": str, "token": "int64", "is_text": bool, "n_pages": "int64", "vector": "int64", "words": "int64"})
 
     tokens = (pages.select("url", "html").mapInPandas(
-        occurrences, "host string, token long, is_text boolean, n_pages long, vector long")
-        .groupBy("host", "token", "is_text").agg(F.sum("n_pages").alias("n_pages"), F.bit_xor("vector").alias("vector")))
+        occurrences, "host string, token long, is_text boolean, n_pages long, vector long, words long")
+        .groupBy("host", "token", "is_text").agg(F.sum("n_pages").alias("n_pages"), F.bit_xor("vector").alias("vector"),
+                                                    F.max("words").alias("words")))
     classes = tokens.groupBy("host", "vector").agg(
-        F.max("n_pages").alias("n_pages"), F.count("*").alias("size"),
+        F.max("n_pages").alias("n_pages"), F.sum("words").alias("size"),
         F.collect_list(F.when(F.col("is_text") & (F.col("n_pages") >= MIN_PAGES), F.col("token"))).alias("fixed"))
-    # The root class stands once on every page. Other classes on all pages nest in it.
-    nested = classes.groupBy("host").agg(
+    # A page of another make, such as an error page, doesn't undo the template of the others.
+    by_host = classes.groupBy("host").agg(
         F.max("n_pages").alias("pages"),
         F.collect_list(F.when((F.col("size") >= MIN_TOKENS) & (F.size("fixed") > 0), F.struct("n_pages", "fixed"))).alias("classes"))
-    fixed = F.flatten(F.transform(F.filter("classes", lambda c: c["n_pages"] == F.col("pages")), lambda c: c["fixed"]))
-    return (nested.filter(F.col("pages") >= MIN_PAGES).select("host", fixed.alias("fixed")).filter(F.size("fixed") > 0))
+    fixed = F.flatten(F.transform(F.filter("classes", lambda c: 2 * c["n_pages"] > F.col("pages")), lambda c: c["fixed"]))
+    return (by_host.filter(F.col("pages") >= MIN_PAGES).select("host", fixed.alias("fixed")).filter(F.size("fixed") > 0))
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
     """(page_id, url, text, n_chars) for every row of ``pages``: the article's blocks,
     joined by an empty line. Pages without html or text have an empty one.
 
-    Fixed text of the host's template is left out, unless it makes up half of the
-    article or more: then the host's pages are copies of each other, not a template.
+    Fixed text of the host's template is left out. An article without any other text is
+    a copy of others on its host and stays whole.
     """
     templates = stored(host_templates(pages), "templates")
 
@@ -183,7 +187,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     joined = rows.join(templates, "host", "left")
     own = F.filter("blocks", lambda b, i: ~F.array_contains("fixed", F.col("keys")[i]))
     whole, rest = F.array_join("blocks", "\n\n"), F.array_join(own, "\n\n")
-    text = F.when(F.col("fixed").isNotNull() & (2 * F.length(rest) > F.length(whole)), rest).otherwise(whole)
+    text = F.when(F.col("fixed").isNotNull() & (F.length(rest) > 0), rest).otherwise(whole)
     return joined.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
 
 
