@@ -26,6 +26,12 @@ def _chunk(seq: Column, commits_per_chunk: int) -> Column:
     return F.floor(seq / F.lit(commits_per_chunk)).cast("long")
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """``rows`` written to the shared checkpoint folder, for steps that read them twice."""
+    ensure_checkpoint_dir(rows.sparkSession)
+    return rows.checkpoint(eager=True)
+
+
 def record_revisions(revisions: DataFrame) -> DataFrame:
     """Revisions of record-shaped paths only."""
     return revisions.filter(is_record_path(F.col("path")))
@@ -54,11 +60,11 @@ def snapshot_as_of(revisions: DataFrame, at: int) -> DataFrame:
     the path. Content is returned as written, broken or not, so an older
     valid version never replaces a newer broken one.
     """
-    latest = (record_revisions(revision_range(revisions, None, at))
-              .groupBy("path")
-              .agg(F.max_by(F.struct("seq", "content"), F.col("seq")).alias("v")))
-    return (latest.filter(F.col("v.content").isNotNull())
-            .select("path", F.col("v.seq").alias("seq"), F.col("v.content").alias("content")))
+    upto = record_revisions(revision_range(revisions, None, at))
+    # The latest revisions are found without their texts, and only their texts are moved.
+    latest = upto.groupBy("path").agg(F.max("seq").alias("seq"))
+    return (upto.select("path", "seq", "content").filter(F.col("content").isNotNull())
+            .join(latest, ["path", "seq"], "left_semi").dropDuplicates(["path"]))
 
 
 def changed_paths(revisions: DataFrame, since: int | None, until: int) -> DataFrame:
@@ -87,26 +93,28 @@ def tree_fingerprints(tree: DataFrame) -> DataFrame:
     return tree.select("path", content_fingerprint(F.col("content")).alias("fingerprint"))
 
 
-def advance_fingerprints(revisions: DataFrame, since: int, until: int,
-                         fingerprints: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Net-changed record paths of ``(since, until]`` and the tree's fingerprints at ``until``.
+def changed_since(revisions: DataFrame, since: int, until: int, fingerprints: DataFrame) -> DataFrame:
+    """Net-changed record paths of ``(since, until]`` with their (path, fingerprint) at
+    ``until``, NULL for a deleted file.
 
     ``fingerprints`` are the tree's (path, fingerprint) at ``since``. Only the
     range is read: each touched path's last revision in it gives its new
-    fingerprint (NULL when deleted), and the path changed when that differs
-    from the stored one (an absent path counts as NULL), so a change reverted
-    within the range is no change. Returns ``(changed, fingerprints_at_until)``.
+    fingerprint, and the path changed when that differs from the stored one
+    (an absent path counts as NULL), so a change reverted within the range is
+    no change.
     """
-    touched = (record_revisions(revision_range(revisions, since, until))
-               .groupBy("path")
-               .agg(F.max_by(F.struct(content_fingerprint(F.col("content")).alias("f")), F.col("seq"))
-                    .alias("v"))
-               .select("path", F.col("v.f").alias("new")))
+    prints = record_revisions(revision_range(revisions, since, until)).select(
+        "path", "seq", content_fingerprint(F.col("content")).alias("f"))
+    touched = (prints.groupBy("path").agg(F.max_by(F.struct("f"), F.col("seq")).alias("v"))
+               .select("path", F.col("v.f").alias("fingerprint")))
     joined = touched.join(fingerprints.withColumnRenamed("fingerprint", "old"), "path", "left")
-    changed = joined.filter(~F.col("old").eqNullSafe(F.col("new"))).select("path")
-    kept = fingerprints.join(touched.select("path"), "path", "left_anti")
-    current = touched.filter(F.col("new").isNotNull()).select("path", F.col("new").alias("fingerprint"))
-    return changed, kept.unionByName(current)
+    return joined.filter(~F.col("old").eqNullSafe(F.col("fingerprint"))).select("path", "fingerprint")
+
+
+def with_changes(fingerprints: DataFrame, changed: DataFrame) -> DataFrame:
+    """The tree's fingerprints after the changes that ``changed_since`` found."""
+    kept = fingerprints.join(changed.select("path"), "path", "left_anti")
+    return kept.unionByName(changed.filter(F.col("fingerprint").isNotNull()))
 
 
 def carry_across_chunks(rows: DataFrame, key: list[str], value: str, commits_per_chunk: int,
@@ -123,8 +131,7 @@ def carry_across_chunks(rows: DataFrame, key: list[str], value: str, commits_per
     # document text) but expensive to derive: checkpoint them once so the
     # window and the chunk aggregate do not both re-read and re-parse the
     # revision log, and so the walk restarts from here if executors are lost.
-    ensure_checkpoint_dir(rows.sparkSession)
-    rows = rows.checkpoint(eager=True)
+    rows = checkpointed(rows)
     parted = (rows.withColumn("_chunk", _chunk(F.col("seq"), commits_per_chunk))
               .repartition(*[F.col(c) for c in part]))
     w = Window.partitionBy(*part).orderBy("seq", "path")

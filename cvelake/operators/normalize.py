@@ -311,22 +311,23 @@ def mark_primary(entries: Column) -> Column:
 # Table-shaped results
 # --------------------------------------------------------------------------
 
+# What a snapshot row says about the record itself.
+SNAPSHOT_FIELDS = ["state", "date_reserved", "date_published", "date_updated", "exploitation", "automatable",
+                   "technical_impact", "ssvc_timestamp", "kev_date_added", "kev_reference", "raw_file_path"]
+
+
+def snapshot_columns(rec: Column, path: Column) -> list[Column]:
+    """The columns SNAPSHOT_FIELDS of a typed record and its path."""
+    dates = [rec.getField(c).alias(c) for c in ("state", "date_reserved", "date_published", "date_updated")]
+    return [*dates, *ssvc_columns(rec), *kev_columns(rec), path.alias("raw_file_path")]
+
+
 def snapshot_rows(records: DataFrame, sha: Column | str | None, now) -> DataFrame:
     """The current-state snapshot row per winning record (see ``winning_records``)."""
-    rec = F.col("rec")
     sha_col = sha if isinstance(sha, Column) else F.lit(sha).cast("string")
     now_col = now if isinstance(now, Column) else F.lit(now).cast("timestamp")
-    return records.select(
-        "cve_id",
-        rec.getField("state").alias("state"),
-        rec.getField("date_reserved").alias("date_reserved"),
-        rec.getField("date_published").alias("date_published"),
-        rec.getField("date_updated").alias("date_updated"),
-        *ssvc_columns(rec), *kev_columns(rec),
-        F.col("path").alias("raw_file_path"),
-        sha_col.alias("last_seen_sha"),
-        now_col.alias("updated_at"),
-    )
+    return records.select("cve_id", *snapshot_columns(F.col("rec"), F.col("path")),
+                          sha_col.alias("last_seen_sha"), now_col.alias("updated_at"))
 
 
 def record_snapshot(files: DataFrame, sha=None, now=None) -> DataFrame:

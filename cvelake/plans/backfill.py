@@ -3,6 +3,7 @@ snapshot with its children, derived lifecycle columns, then the cursor."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from cvelake.operators import history as H
 from cvelake.operators import normalize as N
 from cvelake.operators.lifecycle import attach_lifecycle
 from cvelake.operators.merge import attach_primary_cvss, evolve_table
-from cvelake.plans.store import TableStore, as_timestamp, iso_now, new_run_id
+from cvelake.plans.store import CHILD_TABLES, Files, TableStore, as_timestamp, iso_now, new_run_id
 from cvelake.schemas import RECORD_TABLE
 from cvelake.session import ensure_checkpoint_dir
 
@@ -26,6 +27,22 @@ class RunResult:
     meta: dict[str, str]
 
 
+# Called with a run's tables when they are written and before the cursor moves.
+BeforeCommit = Callable[[RunResult], None]
+
+
+def finish_run(store: TableStore, run_id: str, meta: dict[str, str], history_runs: list[str], where: Files,
+               before_commit: BeforeCommit | None = None) -> RunResult:
+    """Make the written tables the store's current state, by its run record."""
+    record = store.run_record(meta, store.joined_history(run_id, history_runs), where)
+    state = store.state(record)
+    result = RunResult(run_id, state.records, state.children, state.history, record)
+    if before_commit:
+        before_commit(result)
+    store.commit(run_id, record)
+    return result
+
+
 def tip_seq(revisions: DataFrame) -> int | None:
     return revisions.agg(F.max("seq")).first()[0]
 
@@ -57,7 +74,8 @@ def normalized_tables(records: DataFrame, sha: str, now) -> dict[str, DataFrame]
 
 
 def backfill(revisions: DataFrame, store: TableStore, until: int | None = None, now=None,
-             commits_per_chunk: int = H.DEFAULT_COMMITS_PER_CHUNK) -> RunResult:
+             commits_per_chunk: int = H.DEFAULT_COMMITS_PER_CHUNK,
+             before_commit: BeforeCommit | None = None) -> RunResult:
     """Build every table from the revision history up to ``until`` (default the tip).
 
     Writes the history part, the record table and its children into a new
@@ -79,17 +97,15 @@ def backfill(revisions: DataFrame, store: TableStore, until: int | None = None,
     # fingerprints (which let later runs find net changes from their range
     # alone) both read it, and the log is aggregated only once.
     tip = H.snapshot_as_of(revisions, until).checkpoint(eager=True)
-    store.write_table(run_id, "tree_fingerprints", H.tree_fingerprints(tip))
+    where = store.write_table(run_id, "tree_fingerprints", H.tree_fingerprints(tip))
     # Materialised once: the snapshot and three child tables all read it.
     records = N.winning_records(tip).checkpoint(eager=True)
     tables = normalized_tables(records, sha, now_text)
 
-    children = {n: store.write_table(run_id, n, tables[n]) for n in ("cve_vendor_product", "cve_cwe", "cve_cvss")}
+    for name in CHILD_TABLES:
+        where = store.write_table(run_id, name, tables[name], where)
     base = evolve_table(tables["snapshot"], RECORD_TABLE).withColumn("exploitation_left_censored", F.lit(False))
-    with_scores = attach_primary_cvss(base, children["cve_cvss"])
-    cve = attach_lifecycle(with_scores, written_history)
-    written_cve = store.write_table(run_id, "cve", cve.select(*RECORD_TABLE.fieldNames()))
-
-    meta = store.commit(run_id, {"last_processed_sha": sha, "backfill_completed_at": now_text,
-                                 "last_incremental_run_at": now_text}, [run_id])
-    return RunResult(run_id, written_cve, children, written_history, meta)
+    with_scores = attach_primary_cvss(base, store.read_table("cve_cvss", where))
+    where = store.write_table(run_id, "cve", attach_lifecycle(with_scores, written_history), where)
+    meta = {"last_processed_sha": sha, "backfill_completed_at": now_text, "last_incremental_run_at": now_text}
+    return finish_run(store, run_id, meta, [run_id], where, before_commit)

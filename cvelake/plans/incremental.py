@@ -17,8 +17,10 @@ from cvelake.operators import normalize as N
 from cvelake.operators.lifecycle import attach_lifecycle
 from cvelake.operators.merge import (append_history, attach_primary_cvss, evolve_table, replace_children,
                                      touched_ids, upsert_snapshot)
-from cvelake.plans.backfill import RunResult, backfill, mine_history, normalized_tables, sha_of, tip_seq
-from cvelake.plans.store import TableState, TableStore, iso_now, new_run_id, run_meta_dict
+from cvelake.plans.backfill import (BeforeCommit, RunResult, backfill, finish_run, mine_history, normalized_tables,
+                                    sha_of, tip_seq)
+from cvelake.plans.store import (CHILD_TABLES, STORE_KEYS, TableState, TableStore, iso_now, new_run_id,
+                                 run_meta_dict)
 from cvelake.schemas import RECORD_TABLE
 from cvelake.session import ensure_checkpoint_dir
 
@@ -55,7 +57,8 @@ def update_mode(spark: SparkSession, run_meta: DataFrame, revisions: DataFrame,
 
 def incremental_update(revisions: DataFrame, state: TableState, store: TableStore,
                        until: int | None = None, now=None,
-                       commits_per_chunk: int = H.DEFAULT_COMMITS_PER_CHUNK) -> RunResult:
+                       commits_per_chunk: int = H.DEFAULT_COMMITS_PER_CHUNK,
+                       before_commit: BeforeCommit | None = None) -> RunResult:
     """Advance ``state`` to commit ``until`` (default the tip) and commit the
     result as a new run of ``store``.
 
@@ -67,16 +70,18 @@ def incremental_update(revisions: DataFrame, state: TableState, store: TableStor
     the record table (deleted or broken files leave stored rows alone), their
     child rows replaced and primary scores attached with stale values kept.
     Lifecycle: recomputed for ids with a new history row or a new snapshot.
+
+    If ``store`` itself holds ``state``, only the buckets of touched ids and of changed
+    paths are read, merged and rewritten; other buckets keep their files.
     """
     spark = revisions.sparkSession
     ensure_checkpoint_dir(spark)
     until = tip_seq(revisions) if until is None else until
     plan = plan_update(state.meta, revisions, until)
     if plan["mode"] == "backfill":
-        return backfill(revisions, store, until, now, commits_per_chunk)
-    records = evolve_table(state.records, RECORD_TABLE)
+        return backfill(revisions, store, until, now, commits_per_chunk, before_commit)
     if plan["mode"] == "noop":
-        return RunResult("", records, dict(state.children), state.history, state.meta)
+        return RunResult("", evolve_table(state.records, RECORD_TABLE), dict(state.children), state.history, state.meta)
 
     since = plan["since_seq"]
     sha = sha_of(revisions, until)
@@ -87,7 +92,8 @@ def incremental_update(revisions: DataFrame, state: TableState, store: TableStor
     seed = H.resume_seed(state.history)
     mined = mine_history(revisions, since, until, seed=seed, commits_per_chunk=commits_per_chunk)
     appended = append_history(state.history, mined)
-    if state.history_runs:
+    in_place = state.root == store.root
+    if in_place:
         # The store already holds the stored rows: write only the new ones.
         new_rows = appended.join(state.history.select("cve_id", "commit_sha"), ["cve_id", "commit_sha"], "left_anti")
         store.write_history_part(run_id, new_rows)
@@ -105,8 +111,7 @@ def incremental_update(revisions: DataFrame, state: TableState, store: TableStor
     old_fingerprints = state.fingerprints
     if old_fingerprints is None:
         old_fingerprints = H.tree_fingerprints(H.snapshot_as_of(revisions, since)).checkpoint(eager=True)
-    changed, fingerprints = H.advance_fingerprints(revisions, since, until, old_fingerprints)
-    store.write_table(run_id, "tree_fingerprints", fingerprints)
+    changed = H.changed_since(revisions, since, until, old_fingerprints).checkpoint(eager=True)
     # Snapshot of the net-changed files only. A net-changed path has a
     # revision inside the range, so its version at ``until`` is read from the
     # range alone, not from the whole log.
@@ -114,21 +119,30 @@ def incremental_update(revisions: DataFrame, state: TableState, store: TableStor
     docs = H.snapshot_as_of(in_range.join(changed, "path", "left_semi"), until)
     winners = N.winning_records(docs).checkpoint(eager=True)
     tables = normalized_tables(winners, sha, now_text)
-    snapshot = tables["snapshot"]
-    ids = snapshot.select("cve_id")
+    ids = tables["snapshot"].select("cve_id")
+    touched = touched_ids(new_ids, ids)
 
-    children = {}
-    for name in ("cve_vendor_product", "cve_cwe", "cve_cvss"):
-        stored = state.child(spark, name)
-        children[name] = store.write_table(run_id, name, replace_children(stored, tables[name], ids))
+    where = state.files if in_place else {}
 
-    merged = upsert_snapshot(records, snapshot)
-    with_scores = attach_primary_cvss(merged, tables["cve_cvss"], keep_stale=True)
-    touched = touched_ids(new_ids, ids)
-    cve = attach_lifecycle(with_scores, history, ids=touched)
-    written = store.write_table(run_id, "cve", cve.select(*RECORD_TABLE.fieldNames()))
+    def buckets(name: str, keys: DataFrame) -> set[int] | None:
+        """The buckets of a table to rewrite; None for all."""
+        return store.buckets_of(name, keys) if in_place and name in where else None
+
+    def stored(name: str, among: set[int] | None, whole: DataFrame) -> DataFrame:
+        return whole if among is None else store.read_table(name, where, among)
+
+    among = buckets("tree_fingerprints", changed)
+    prints = H.with_changes(stored("tree_fingerprints", among, old_fingerprints), changed)
+    written = store.write_table(run_id, "tree_fingerprints", prints, where, among)
+    for name in CHILD_TABLES:
+        among = buckets(name, ids)
+        rows = replace_children(stored(name, among, state.child(spark, name)), tables[name], ids)
+        written = store.write_table(run_id, name, rows, written, among)
+    among = buckets("cve", touched)
+    records = evolve_table(stored("cve", among, state.records), RECORD_TABLE)
+    with_scores = attach_primary_cvss(upsert_snapshot(records, tables["snapshot"]), tables["cve_cvss"], keep_stale=True)
+    written = store.write_table(run_id, "cve", attach_lifecycle(with_scores, history, ids=touched), written, among)
 
-    meta = {k: v for k, v in state.meta.items() if k != "history_runs"}
+    meta = {k: v for k, v in state.meta.items() if k not in STORE_KEYS}
     meta.update({CURSOR_KEY: sha, "last_incremental_run_at": now_text})
-    meta = store.commit(run_id, meta, history_runs)
-    return RunResult(run_id, written, children, history, meta)
+    return finish_run(store, run_id, meta, history_runs, written, before_commit)

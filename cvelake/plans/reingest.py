@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from cvelake.operators import normalize as N
 from cvelake.operators.lifecycle import attach_lifecycle
 from cvelake.operators.merge import attach_primary_cvss, evolve_table, replace_children, upsert_snapshot
-from cvelake.plans.backfill import RunResult, normalized_tables
-from cvelake.plans.store import TableState, TableStore, iso_now, new_run_id
+from cvelake.plans.backfill import RunResult, finish_run, normalized_tables
+from cvelake.plans.store import CHILD_TABLES, STORE_KEYS, TableState, TableStore, iso_now, new_run_id
 from cvelake.schemas import RECORD_TABLE
 from cvelake.session import ensure_checkpoint_dir
 
@@ -42,19 +42,19 @@ def reingest(files: DataFrame, state: TableState, store: TableStore, sha: str, n
     """
     run_id = new_run_id()
     tables = reingest_tables(files, state, sha, now)
-    children = {n: store.write_table(run_id, n, tables[n]) for n in ("cve_vendor_product", "cve_cwe", "cve_cvss")}
+    where = {}
+    for name in CHILD_TABLES:
+        where = store.write_table(run_id, name, tables[name], where)
     cve = tables["cve"]
     if refresh_lifecycle and state.history is not None:
         cve = attach_lifecycle(cve, state.history)
-    written = store.write_table(run_id, "cve", cve.select(*RECORD_TABLE.fieldNames()))
+    where = store.write_table(run_id, "cve", cve, where)
     if state.fingerprints is not None:
         # The cursor does not move, so the tree at the cursor is unchanged.
-        store.write_table(run_id, "tree_fingerprints", state.fingerprints)
+        where = store.write_table(run_id, "tree_fingerprints", state.fingerprints, where)
     history_runs = list(state.history_runs)
     if state.history is not None and not history_runs:
         store.write_history_part(run_id, state.history)
         history_runs = [run_id]
-    meta = {k: v for k, v in state.meta.items() if k != "history_runs"}
-    meta = store.commit(run_id, meta, history_runs)
-    history = store.read_history(history_runs)
-    return RunResult(run_id, written, children, history, meta)
+    meta = {k: v for k, v in state.meta.items() if k not in STORE_KEYS}
+    return finish_run(store, run_id, meta, history_runs, where)

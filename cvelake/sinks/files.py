@@ -7,6 +7,8 @@ move the single part file into place through the Hadoop file system API.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -48,12 +50,24 @@ def data_files(spark: SparkSession, folder: str) -> set[str]:
     return out
 
 
-def move(spark: SparkSession, src: str, dst: str) -> None:
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in ``folder``; none if it doesn't exist."""
+    fs, p = _fs(spark, folder)
+    return [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+
+
+def replace(spark: SparkSession, src: str, dst: str) -> None:
+    """Move a file to ``dst`` in one step, in place of the one that may be there."""
+    jvm = spark.sparkContext._jvm
     fs, s = _fs(spark, src)
     _, d = _fs(spark, dst)
     fs.mkdirs(d.getParent())
-    if not fs.rename(s, d):
-        raise IOError(f"could not move {src} to {dst}")
+    kind = jvm.org.apache.hadoop.fs.Options.Rename
+    overwrite = spark.sparkContext._gateway.new_array(kind, 1)
+    overwrite[0] = kind.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        fs.makeQualified(s).toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(s), fs.makeQualified(d), overwrite)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -66,15 +80,24 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def read_bytes(spark: SparkSession, path: str) -> bytes:
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """``path`` with ``text``, in place of the file that may be there. Readers see either."""
+    folder, name = path.rsplit("/", 1)
+    new = f"{folder}/_{name}-{uuid.uuid4().hex}"
+    write_text(spark, new, text)
+    replace(spark, new, path)
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file; None if there is none."""
     fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return None
     stream = fs.open(p)
     try:
-        jvm = spark.sparkContext._jvm
-        data = jvm.org.apache.commons.io.IOUtils.toByteArray(stream)
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
-    return bytes(data)
 
 
 def remove_own(spark: SparkSession, path: str) -> None:

@@ -20,11 +20,14 @@ from cvelake.operators import lifecycle as L
 from cvelake.operators import merge as M
 from cvelake.operators import normalize as N
 from cvelake.operators import search as Q
+from cvelake.operators import timeline
 from cvelake.plans import audits, reports
 from cvelake.plans.backfill import backfill as run_backfill
 from cvelake.plans.backfill import sha_of, tip_seq
 from cvelake.plans.incremental import CURSOR_KEY, incremental_update as run_incremental
 from cvelake.plans.incremental import plan_update
+from cvelake.plans.publish import catalog_of, refresh_export
+from cvelake.plans.publish import publish_update as run_publish
 from cvelake.plans.reingest import reingest as run_reingest
 from cvelake.plans.store import TableState, TableStore, as_timestamp, run_meta_dict
 from cvelake.session import new_work_dir
@@ -168,6 +171,17 @@ def incremental_update(spark, d, until=None, now=DEFAULT_NOW) -> DataFrame:
     return run_incremental(_t(spark, d, "revisions"), _stored_state(spark, d), _store(spark), until, now).records
 
 
+def publish_update(spark, d, since=None, until=None, now=DEFAULT_NOW) -> DataFrame:
+    """Publish the tables as of commit ``since`` (default the stored cursor), then run the
+    publishing job up to ``until``; returns the rows that it added or changed."""
+    revs = _t(spark, d, "revisions")
+    since = _cursor_seq(spark, d) if since is None else since
+    store, export = _store(spark), new_work_dir(spark, "published")
+    if since is not None:
+        refresh_export(catalog_of(run_backfill(revs, store, since, now)), export, now)
+    return run_publish(revs, store, export, until, now)
+
+
 def reingest(spark, d, sha=None, now=DEFAULT_NOW) -> DataFrame:
     sha = _tip_sha(spark, d) if sha is None else sha
     return run_reingest(_t(spark, d, "record_files"), _stored_state(spark, d), _store(spark), sha, now).records
@@ -189,6 +203,10 @@ def records_as_of(spark, d, at=None, now=DEFAULT_NOW) -> DataFrame:
     return audits.records_as_of(_t(spark, d, "revisions"), at, now)
 
 
+def record_timeline(spark, d, commits_per_chunk: int = H.DEFAULT_COMMITS_PER_CHUNK) -> DataFrame:
+    return timeline.record_timeline(_t(spark, d, "revisions"), commits_per_chunk)
+
+
 def orphan_history_ids(spark, d) -> DataFrame:
     return audits.orphan_history_ids(_t(spark, d, "exploitation_log"), _t(spark, d, "cve_store"))
 
@@ -298,8 +316,7 @@ def child_labels(spark, d) -> DataFrame:
 
 def build_catalog(spark, d, now=DEFAULT_NOW) -> DataFrame:
     res = run_backfill(_t(spark, d, "revisions"), _store(spark), None, now)
-    return C.build_catalog(res.records, res.children["cve_vendor_product"], res.children["cve_cwe"],
-                           res.children["cve_cvss"])
+    return catalog_of(res)
 
 
 def export_shards(spark, d, now=DEFAULT_NOW, n: int = 12) -> DataFrame:
@@ -473,6 +490,6 @@ def stream_incremental_update(spark, d, commits_per_block: int = 100, now=DEFAUL
     land_revisions(revs, f"{work}/landed", since=_cursor_seq(spark, d), commits_per_block=commits_per_block)
     store = TableStore(spark, f"{work}/store")
     run(spark, revs, f"{work}/landed", store, state, f"{work}/checkpoint", now)
-    final = store.latest() if store.committed_runs() else state
+    final = store.latest() if store.latest_run() else state
     return final.history.select("cve_id", "seq", "value", "previous_value", "observed_date",
                                 "ssvc_timestamp", "commit_sha")
