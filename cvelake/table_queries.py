@@ -19,6 +19,7 @@ from cvelake.operators import history as H
 from cvelake.operators import lifecycle as L
 from cvelake.operators import merge as M
 from cvelake.operators import normalize as N
+from cvelake.operators import repository
 from cvelake.operators import search as Q
 from cvelake.operators import timeline
 from cvelake.plans import audits, reports
@@ -454,11 +455,22 @@ def exploitation_latency_by_vendor(spark, d) -> DataFrame:
 
 # ---------------------------------------------------------------- landing and streams
 
-def land_repository_revisions(spark, d, commits_per_block: int = 10000) -> DataFrame:
-    """Land the revision log as commit blocks and return it read back."""
+def repository_revisions(spark, d) -> DataFrame:
+    """Write the revision log of every branch of the stored repository and return it read back."""
+    path = new_work_dir(spark, "repository-revisions")
+    tables = [_t(spark, d, f"repo_{name}") for name in ("commits", "trees", "blobs", "branches")]
+    repository.repository_revisions(*tables).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def land_repository_revisions(spark, d, branch: str | None = None, commits_per_block: int = 10000) -> DataFrame:
+    """Land the log of one branch of the stored repository (default the first by name) as
+    commit blocks, as the streaming jobs read it, and return it read back."""
     from cvelake.streaming.landing import land_revisions, read_landed
+    log = repository_revisions(spark, d)
+    branch = log.agg(F.min("branch")).first()[0] if branch is None else branch
     folder = new_work_dir(spark, "landed")
-    land_revisions(_t(spark, d, "revisions"), folder, commits_per_block=commits_per_block)
+    land_revisions(log.filter(F.col("branch") == F.lit(branch)), folder, commits_per_block=commits_per_block)
     return read_landed(spark, folder)
 
 
