@@ -96,18 +96,19 @@ def _doc_string_id(doc: Column) -> Column:
 def parse_records(files: DataFrame) -> DataFrame:
     """Valid record documents: ``path``, ``cve_id_in_doc`` and the ``doc`` VARIANT.
 
-    Invalid rows are dropped without failing the job; ``invalid_records``
-    returns them for quarantine.
+    Invalid rows are dropped without failing the job; ``checked_records``
+    keeps them for quarantine.
     """
     decoded = decode_documents(files)
     return decoded.filter("valid").select("path", _doc_cve_id(F.col("doc")).alias("cve_id_in_doc"), "doc")
 
 
-def invalid_records(files: DataFrame) -> DataFrame:
-    """The rows ``parse_records`` drops, with their path, for a quarantine table."""
-    decoded = decode_documents(files)
-    return decoded.filter(~F.col("valid")).select(
-        "path", F.when(F.col("content").isNull(), "absent").otherwise("invalid").alias("reason"))
+def checked_records(files: DataFrame) -> DataFrame:
+    """Every row of ``files`` with the outcome of its parse: (path, cve_id_in_doc, valid,
+    reason). ``reason`` is ``absent`` or ``invalid`` for rows that ``parse_records`` drops."""
+    reason = F.when(F.col("content").isNull(), "absent").when(~F.col("valid"), "invalid")
+    return decode_documents(files).select(
+        "path", F.when(F.col("valid"), _doc_cve_id(F.col("doc"))).alias("cve_id_in_doc"), "valid", reason.alias("reason"))
 
 
 def resolve_record_ids(revisions: DataFrame) -> DataFrame:
@@ -369,14 +370,14 @@ def primary_cvss(records: DataFrame) -> DataFrame:
                     "c.vector", "c.base_score", "c.base_severity", "c.is_primary"))
 
 
-def exploitation_observations(resolved: DataFrame) -> DataFrame:
+def exploitation_observations(resolved: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per revision, the first Exploitation option among the ADP SSVC blocks.
 
     Input: ``resolve_record_ids`` rows. Only ADP containers are read, in
     order, then their SSVC metrics entries and options in order. The value is
     that of the first option having the key, with its block's timestamp; a
     revision with no such option, or whose first one is null, gives no row.
-    The observed date is the commit time.
+    The observed date is the commit time. Columns named in ``keep`` are passed on.
     """
     doc = F.col("doc")
     adp = _arr(vget(doc, "$.containers.adp", "array<variant>"))
@@ -390,8 +391,8 @@ def exploitation_observations(resolved: DataFrame) -> DataFrame:
     first = F.get(F.filter(tagged, lambda t: F.map_contains_key(t.getField("o"), F.lit("Exploitation"))), 0)
     obs = resolved.select(
         "cve_id", "seq", "path", "commit_sha", F.col("commit_ts").alias("observed_date"),
-        F.explode(F.array(first)).alias("first"))
+        *keep, F.explode(F.array(first)).alias("first"))
     return (obs.select("cve_id", "seq", "path", "commit_sha", "observed_date",
                        F.col("first.o").getItem("Exploitation").alias("value"),
-                       F.col("first.ts").alias("ssvc_timestamp"))
+                       F.col("first.ts").alias("ssvc_timestamp"), *keep)
             .filter(F.col("value").isNotNull()))

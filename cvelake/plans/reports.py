@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cvelake.functions.dates import utc_date, written_date
@@ -90,3 +90,94 @@ def exploitation_latency_by_vendor(products: DataFrame, records: DataFrame, mile
         F.max("_days").alias("max_days"),
         F.avg("_days").alias("mean_days"),
     )
+
+
+def exploitation_survival(records: DataFrame, today) -> DataFrame:
+    """Per severity, the share of records not exploited yet so many days after publication:
+    (cvss_severity, day, at_risk, events, survival), one row per day on which a record of
+    the severity was first exploited.
+
+    The estimate is Kaplan and Meier's. Records without activity count as long as they
+    were watched, up to ``today`` (a date column). Left out are records that were exploited
+    before the history began, and those without a first assessment or a valid
+    publication date. Records without a severity are a group of their own.
+    """
+    published = written_date(F.col("date_published"))
+    watched = records.filter(F.col("first_none_date").isNotNull() & published.isNotNull()
+                             & ~F.col("exploitation_left_censored"))
+    is_event = F.col("first_active_date").isNotNull()
+    day = F.when(is_event, F.col("days_publish_to_active")).otherwise(F.greatest(F.datediff(today, published), F.lit(0)))
+    # At most one row per severity and day from here on.
+    days = watched.groupBy("cvss_severity", day.cast("int").alias("day")).agg(
+        F.count("*").alias("n"), F.count_if(is_event).alias("events"))
+    later = Window.partitionBy("cvss_severity").orderBy(F.desc("day"))
+    so_far = Window.partitionBy("cvss_severity").orderBy("day")
+    risks = days.withColumn("at_risk", F.sum("n").over(later)).filter("events > 0")
+    return risks.select("cvss_severity", "day", "at_risk", "events",
+                        F.product(1 - F.col("events") / F.col("at_risk")).over(so_far).alias("survival"))
+
+
+def exploitation_trend(changes: DataFrame) -> DataFrame:
+    """Per calendar month (UTC) and exploitation value, how many records had the value when
+    the month ended and how often one entered it: (month, exploitation, records, entered).
+
+    ``changes`` are rows of ``detect_transitions``. Months without changes and zeros are
+    written out. A record has the value of its latest change by time, then by commit.
+    """
+    month = F.trunc(utc_date(F.col("observed_date")), "month")
+    dated = changes.select("cve_id", "seq", "observed_date", F.col("value").alias("exploitation"), month.alias("month"))
+    # A record's value at the end of each month in which it changed.
+    ends = dated.groupBy("cve_id", "month").agg(
+        F.max_by("exploitation", F.struct("observed_date", "seq")).alias("exploitation"))
+    before = F.lag("exploitation").over(Window.partitionBy("cve_id").orderBy("month"))
+    moves = ends.withColumn("before", before).select("month", F.explode(F.array(
+        F.struct("exploitation", F.lit(1).alias("by")), F.struct(F.col("before").alias("exploitation"), F.lit(-1).alias("by"))
+    )).alias("move")).filter("move.exploitation is not null")
+    moved = moves.groupBy("month", "move.exploitation").agg(F.sum("move.by").alias("by"))
+    entered = dated.groupBy("month", "exploitation").agg(F.count("*").alias("entered"))
+    span = dated.agg(F.min("month").alias("first"), F.max("month").alias("last")).first()
+    months = F.sequence(F.lit(span["first"]).cast("date"), F.lit(span["last"]).cast("date"), F.expr("interval 1 month"))
+    # Every value in every month; only counts per value and month meet here.
+    grid = entered.select("exploitation").distinct().select("exploitation", F.explode(months).alias("month"))
+    counts = grid.join(moved, ["month", "exploitation"], "left").join(entered, ["month", "exploitation"], "left")
+    so_far = Window.partitionBy("exploitation").orderBy("month")
+    return counts.select("month", "exploitation", F.coalesce(F.sum("by").over(so_far), F.lit(0)).alias("records"),
+                         F.coalesce("entered", F.lit(0)).alias("entered"))
+
+
+def exposures(changes: DataFrame) -> DataFrame:
+    """(cve_id, start, end): when each record was actively exploited; ``end`` is NULL if it
+    still is. A record has the value of its latest change by time, then by commit."""
+    moments = changes.groupBy("cve_id", "observed_date").agg(F.max_by("value", "seq").alias("value"))
+    one = Window.partitionBy("cve_id").orderBy("start")
+    is_active = F.col("value") == "active"
+    turns = (moments.select("cve_id", F.col("observed_date").alias("start"), is_active.alias("active"))
+             .withColumn("before", F.lag("active", 1, False).over(one)).filter("active <> before")
+             .withColumn("end", F.lead("start").over(one)))
+    return turns.filter("active").select("cve_id", "start", "end")
+
+
+def product_exposure_periods(changes: DataFrame, vendor_products: DataFrame) -> DataFrame:
+    """Unbroken periods in which a product had actively exploited records: (vendor, product,
+    started_at, ended_at, records, peak).
+
+    ``records`` counts the records exposed during the period, ``peak`` the most at one
+    moment. A period goes on if one record's exposure begins just when another's ends.
+    """
+    pair = F.struct("vendor", "product").alias("pair")
+    exposed = vendor_products.select("cve_id", pair).distinct().join(exposures(changes), "cve_id")
+    edges = exposed.select("pair", F.explode(F.array(
+        F.struct(F.col("start").alias("at"), F.lit(1).alias("by")), F.struct(F.col("end").alias("at"), F.lit(-1).alias("by"))
+    )).alias("edge")).filter("edge.at is not null")
+    one = Window.partitionBy("pair").orderBy("at")
+    counts = (edges.groupBy("pair", "edge.at").agg(F.sum("edge.by").alias("by"))
+              .withColumn("exposed", F.sum("by").over(one)).withColumn("before", F.col("exposed") - F.col("by")))
+    begins = ((F.col("before") == 0) & (F.col("exposed") > 0)).cast("int")
+    counts = counts.withColumn("period", F.sum(begins).over(one))
+    starts = exposed.join(counts.select("pair", F.col("at").alias("start"), "period"), ["pair", "start"])
+    records = starts.groupBy("pair", "period").agg(F.countDistinct("cve_id").alias("records"))
+    periods = counts.groupBy("pair", "period").agg(
+        F.min("at").alias("started_at"), F.min(F.when(F.col("exposed") == 0, F.col("at"))).alias("ended_at"),
+        F.max("exposed").alias("peak"))
+    return periods.join(records, ["pair", "period"]).select(
+        "pair.vendor", "pair.product", "started_at", "ended_at", "records", "peak")

@@ -104,9 +104,3 @@ def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this process created in the same run."""
     fs, p = _fs(spark, path)
     fs.delete(p, True)
-
-
-def set_mtime(spark: SparkSession, path: str, mtime_ms: int) -> None:
-    """Set a file's modification time (milliseconds since the epoch)."""
-    fs, p = _fs(spark, path)
-    fs.setTimes(p, int(mtime_ms), -1)

@@ -15,26 +15,28 @@ SHARD_FILE = "cves-{}.jsonl"
 MANIFEST_FILE = "meta.json"
 
 
-def parse_export_lines(lines: DataFrame, shard_count: int = 12) -> DataFrame:
+def parse_export_lines(lines: DataFrame, shard_count: int = 12, keep: tuple[str, ...] = ()) -> DataFrame:
     """Catalog rows from export lines (``line_no``, ``shard``, ``line``).
 
     Shards ``0 .. shard_count-1`` are read; blank lines are skipped; every
     other line must be one JSON object, and a single bad line fails the whole
     load (``raise_error`` inside the plan) rather than returning partial data.
     Absent fields are NULL, unknown fields are ignored, strings stay as written.
+    Columns of ``lines`` named in ``keep`` come first.
     """
     kept = lines.filter((F.col("shard") >= 0) & (F.col("shard") < shard_count)
                         & ~F.coalesce(F.col("line").rlike(r"^\s*$"), F.lit(True)))
     kept = spread_for_parsing(kept, ["line_no"])
     # One parse per line: each step is materialised behind a one-element generator.
-    step = kept.select("line_no", F.explode(F.array(wrapped_parse(F.col("line")))).alias("_w"))
-    checked = step.select("line_no", F.explode(F.array(unwrap_object(F.col("_w")))).alias("doc"))
+    carried = list(dict.fromkeys(["line_no", *keep]))
+    step = kept.select(*carried, F.explode(F.array(wrapped_parse(F.col("line")))).alias("_w"))
+    checked = step.select(*carried, F.explode(F.array(unwrap_object(F.col("_w")))).alias("doc"))
     # In a filter the check also runs when no column is read, as for a count.
     checked = checked.filter(
         F.when(F.col("doc").isNull(), F.raise_error(F.concat(
             F.lit("malformed export line "), F.col("line_no").cast("string"))).cast("boolean"))
         .otherwise(F.lit(True)))
-    return checked.select(*[vget(F.col("doc"), f"$.{f.name}", f.dataType.simpleString()).alias(f.name)
+    return checked.select(*keep, *[vget(F.col("doc"), f"$.{f.name}", f.dataType.simpleString()).alias(f.name)
                             for f in CATALOG.fields])
 
 

@@ -20,14 +20,20 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cvelake.operators import normalize as N
+from cvelake.operators.catalog import labels_from_lists
 
 OUTPUT_SCHEMA = ("cve_id string, seq long, path string, value string, previous_value string, "
                  "observed_date timestamp, ssvc_timestamp string, commit_sha string")
 STATE_SCHEMA = "last_seq long, last_value string"
-_COLUMNS = ["cve_id", "seq", "path", "value", "previous_value", "observed_date", "ssvc_timestamp", "commit_sha"]
+
+# What an alert says beside the change itself, from the document of that commit alone.
+ALERT_FIELDS = "cvss_score double, cvss_severity string, vendor string, product string, kev_date_added string"
+ALERT_SCHEMA = ("cve_id string, seq long, path string, previous_value string, observed_date timestamp, "
+                "commit_sha string, " + ALERT_FIELDS)
 
 # Ship the state function by value, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -52,12 +58,41 @@ def walk_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
     out = out.drop_duplicates(["seq"], keep="first")
     state.update((int(df["seq"].max()), str(values.iloc[-1])))
     if not out.empty:
-        yield out[_COLUMNS]
+        yield out
+
+
+def _changes(observations: DataFrame, fields: str = "") -> DataFrame:
+    """The stream of changes among observations, with further fields of their rows."""
+    schema = OUTPUT_SCHEMA + fields
+    names = [field.split()[0] for field in schema.split(", ")]
+
+    def walk(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        for changes in walk_changes(key, batches, state):
+            yield changes[names]
+
+    narrow = observations.select(*[n for n in names if n != "previous_value"])
+    return narrow.groupBy("cve_id").applyInPandasWithState(
+        walk, schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
 def stream_transitions(revision_stream: DataFrame) -> DataFrame:
     """The stream of exploitation changes for a stream of revisions."""
-    obs = N.exploitation_observations(N.resolve_record_ids(revision_stream))
-    narrow = obs.select("cve_id", "seq", "path", "commit_sha", "observed_date", "value", "ssvc_timestamp")
-    return narrow.groupBy("cve_id").applyInPandasWithState(
-        walk_changes, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    return _changes(N.exploitation_observations(N.resolve_record_ids(revision_stream)))
+
+
+def stream_active_alerts(revision_stream: DataFrame) -> DataFrame:
+    """An alert for each change of a record to ``active``, with the score, severity,
+    vendors, products and known-exploited listing that its file names at that commit."""
+    seen = N.exploitation_observations(N.resolve_record_ids(revision_stream), keep=("doc",))
+    # Only documents that may cause an alert are looked at any further.
+    rec = F.when(F.col("value") == "active", N.record_fields(F.col("doc")))
+    seen = seen.withColumn("rec", F.explode(F.array(rec))).drop("doc")
+    scores = N.mark_primary(N.cvss_entries(F.col("rec")))
+    primary = F.get(F.filter(scores, lambda s: s.getField("is_primary")), F.lit(0))
+    labels = labels_from_lists(N.vendor_pairs(F.col("rec")), None)
+    seen = seen.withColumns({
+        "cvss_score": primary.getField("base_score"), "cvss_severity": primary.getField("base_severity"),
+        "vendor": labels["vendor"], "product": labels["product"], "kev_date_added": N.kev_columns(F.col("rec"))[0]})
+    return _changes(seen, ", " + ALERT_FIELDS).filter(F.col("value") == "active").select(
+        "cve_id", "seq", "path", "previous_value", "observed_date", "commit_sha",
+        *[field.split()[0] for field in ALERT_FIELDS.split(", ")])

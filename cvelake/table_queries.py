@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cvelake.functions.dates import utc_date
 from cvelake.operators import catalog as C
 from cvelake.operators import history as H
 from cvelake.operators import lifecycle as L
@@ -35,7 +36,7 @@ from cvelake.session import new_work_dir
 from cvelake.sinks import csv
 from cvelake.sinks import shards as S
 from cvelake.sources import shards as R
-from cvelake.sources.tables import read_table, scan_record_tree as _scan_tree, scan_revisions as _scan_revs
+from cvelake.sources.tables import read_table, table_path, scan_record_tree as _scan_tree, scan_revisions as _scan_revs
 
 # Fixed run time, so that reruns give identical rows.
 DEFAULT_NOW = "2026-09-01T00:00:00+00:00"
@@ -91,6 +92,13 @@ def _store(spark) -> TableStore:
     return TableStore(spark, new_work_dir(spark, "store"))
 
 
+def _written(df: DataFrame, name: str, *parts: str) -> DataFrame:
+    """``df`` written to a new folder, a part of it for each value of ``parts``, and read back."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.partitionBy(*parts).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _catalog(spark, d, shard_count: int = 12) -> DataFrame:
     return R.parse_export_lines(_t(spark, d, "export_lines"), shard_count)
 
@@ -213,7 +221,19 @@ def orphan_history_ids(spark, d) -> DataFrame:
 
 
 def skipped_revisions(spark, d) -> DataFrame:
-    return audits.skipped_revisions(_t(spark, d, "revisions"))
+    """Write the revisions that ingestion skips to a quarantine table, and return it read back."""
+    return _written(audits.skipped_revisions(_t(spark, d, "revisions")), "quarantined-revisions")
+
+
+def audit_store(spark, d, now=DEFAULT_NOW) -> DataFrame:
+    """Stored records that disagree with a rebuild up to the stored cursor."""
+    # As stored: columns that an older table lacks aren't compared.
+    stored = spark.read.parquet(table_path(d, "cve_store"))
+    return audits.compare_records(backfill(spark, d, _cursor_seq(spark, d), now), stored, ("last_seen_sha", "updated_at"))
+
+
+def search_export_diff(spark, d) -> DataFrame:
+    return audits.export_diff(_t(spark, d, "export_lines"), _t(spark, d, "export_lines_next"))
 
 
 # ---------------------------------------------------------------- merges
@@ -267,7 +287,9 @@ def scan_revisions(spark, d) -> DataFrame:
 
 
 def parse_records(spark, d) -> DataFrame:
-    return N.parse_records(_scan_tree(_t(spark, d, "record_files"))).select("path", "cve_id_in_doc")
+    """Valid record documents. One parse writes two tables: these, and the invalid rows for quarantine."""
+    return _written(N.checked_records(_scan_tree(_t(spark, d, "record_files"))), "parsed-records", "valid").filter(
+        "valid").select("path", "cve_id_in_doc")
 
 
 def resolve_record_ids(spark, d) -> DataFrame:
@@ -453,14 +475,28 @@ def exploitation_latency_by_vendor(spark, d) -> DataFrame:
         _t(spark, d, "product_store"), _t(spark, d, "cve_store"), L.first_milestones(_history_log(spark, d)))
 
 
+def exploitation_survival(spark, d, now=DEFAULT_NOW) -> DataFrame:
+    """How long records stay unexploited after publication, up to the newest commit's date."""
+    today = _t(spark, d, "revisions").agg(F.max(utc_date(F.col("commit_ts")))).first()[0]
+    return reports.exploitation_survival(backfill(spark, d, now=now), F.lit(today).cast("date"))
+
+
+def exploitation_trend(spark, d) -> DataFrame:
+    return reports.exploitation_trend(H.checkpointed(detect_transitions(spark, d)))
+
+
+def product_exposure_periods(spark, d, now=DEFAULT_NOW) -> DataFrame:
+    """When each affected product had actively exploited records, from a full build."""
+    built = run_backfill(_t(spark, d, "revisions"), _store(spark), None, now)
+    return reports.product_exposure_periods(built.history, built.children["cve_vendor_product"])
+
+
 # ---------------------------------------------------------------- landing and streams
 
 def repository_revisions(spark, d) -> DataFrame:
     """Write the revision log of every branch of the stored repository and return it read back."""
-    path = new_work_dir(spark, "repository-revisions")
     tables = [_t(spark, d, f"repo_{name}") for name in ("commits", "trees", "blobs", "branches")]
-    repository.repository_revisions(*tables).write.parquet(path)
-    return spark.read.parquet(path)
+    return _written(repository.repository_revisions(*tables), "repository-revisions")
 
 
 def land_repository_revisions(spark, d, branch: str | None = None, commits_per_block: int = 10000) -> DataFrame:
@@ -474,20 +510,29 @@ def land_repository_revisions(spark, d, branch: str | None = None, commits_per_b
     return read_landed(spark, folder)
 
 
-def stream_transitions(spark, d, commits_per_block: int = 100) -> DataFrame:
-    """Detect changes with a checkpointed stream over the landed log; returns
-    everything the stream appended."""
+def _streamed(spark, d, changes, schema: str, commits_per_block: int) -> DataFrame:
+    """Land the log, run a checkpointed stream over it to its end, and return all it appended."""
     from cvelake.streaming.landing import land_revisions, stream_landed
-    from cvelake.streaming.transitions import stream_transitions as changes
-    work = new_work_dir(spark, "stream-transitions")
+    work = new_work_dir(spark, "stream")
     land_revisions(_t(spark, d, "revisions"), f"{work}/landed", commits_per_block=commits_per_block)
     query = (changes(stream_landed(spark, f"{work}/landed")).writeStream
              .format("parquet").option("path", f"{work}/out")
              .option("checkpointLocation", f"{work}/checkpoint")
              .outputMode("append").trigger(availableNow=True).start())
     query.awaitTermination()
-    from cvelake.streaming.transitions import OUTPUT_SCHEMA
-    return spark.read.schema(OUTPUT_SCHEMA).parquet(f"{work}/out")
+    return spark.read.schema(schema).parquet(f"{work}/out")
+
+
+def stream_transitions(spark, d, commits_per_block: int = 100) -> DataFrame:
+    """Every exploitation change, found by a stream over the landed log."""
+    from cvelake.streaming import transitions
+    return _streamed(spark, d, transitions.stream_transitions, transitions.OUTPUT_SCHEMA, commits_per_block)
+
+
+def stream_active_alerts(spark, d, commits_per_block: int = 100) -> DataFrame:
+    """An alert for each record that became actively exploited, from a stream over the landed log."""
+    from cvelake.streaming import transitions
+    return _streamed(spark, d, transitions.stream_active_alerts, transitions.ALERT_SCHEMA, commits_per_block)
 
 
 def stream_incremental_update(spark, d, commits_per_block: int = 100, now=DEFAULT_NOW) -> DataFrame:

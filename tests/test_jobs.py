@@ -116,7 +116,6 @@ def test_backfill_rerun_is_identical(spark, revs):
 
 
 def test_landing_keeps_commits_whole_and_ordered(spark, revs):
-    from cvelake.sinks import files
     from cvelake.streaming.landing import read_landed
     folder = f"{new_work_dir(spark, 'test-land')}/landed"
     tip = revs.agg(F.max("seq")).first()[0]
@@ -131,9 +130,3 @@ def test_landing_keeps_commits_whole_and_ordered(spark, revs):
     spans = sorted((r["lo"], r["hi"], r["file"]) for r in
                    landed.groupBy("file").agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).collect())
     assert all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
-    # Modification times rise with each file's first commit.
-    fs_times = []
-    for lo, _, path in spans:
-        fs, p = files._fs(spark, path)
-        fs_times.append(fs.getFileStatus(p).getModificationTime())
-    assert fs_times == sorted(fs_times) and len(set(fs_times)) == len(fs_times)
