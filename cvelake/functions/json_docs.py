@@ -55,12 +55,3 @@ def unwrap_object(wrapped: Column) -> Column:
         & is_object(doc)
     )
     return F.when(ok, doc)
-
-
-def strict_object(text: Column) -> Column:
-    """The document as a VARIANT when ``text`` is exactly one strict JSON object, else NULL.
-
-    For use in a single projection; when the result is referenced several
-    times, materialise ``wrapped_parse`` first (see ``decode_documents``).
-    """
-    return unwrap_object(wrapped_parse(text))

@@ -63,16 +63,8 @@ def publish_to_active_days(records: DataFrame, milestones: DataFrame) -> DataFra
                          .alias("days_publish_to_active"))
 
 
-def lifecycle_from_history(history: DataFrame) -> DataFrame:
-    """The six history-only lifecycle columns per record, from one aggregation."""
-    milestones = first_milestones(history)
-    censoring = left_censoring(history)
-    days = transition_days(milestones)
-    return milestones.join(censoring, "cve_id").join(days, "cve_id")
-
-
 def lifecycle_one_pass(history: DataFrame) -> DataFrame:
-    """Same result as ``lifecycle_from_history`` in a single ``groupBy``."""
+    """The six history-only lifecycle columns per record, in a single ``groupBy``."""
     first = F.min_by(F.struct("value", "previous_value"), F.struct("observed_date", "seq"))
     agg = history.groupBy("cve_id").agg(
         *[F.min(F.when(F.col("value") == F.lit(s), F.col("observed_date"))).alias(n)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cvelake.functions.ranking import with_rank
+
 # Header text and source column of each CSV column, in order; values are raw.
 CSV_COLUMNS = [
     ("CVE ID", "cve_id"), ("Date Published", "date_published"), ("Active Since", "first_active_date"),
@@ -27,7 +29,11 @@ def export_csv(result: DataFrame, path: str, order=None) -> None:
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of such an extract, as text under the catalog's column names; empty is NULL."""
+    """The rows of such an extract, as text under the catalog's column names, with their
+    ``rank`` in it; empty is NULL."""
     titles = ", ".join(f"`{title}` string" for title, _ in CSV_COLUMNS)
     rows = spark.read.schema(titles).options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
-    return rows.select(*[F.nullif(F.col(title), F.lit("")).alias(name) for title, name in CSV_COLUMNS])
+    # A file is read from top to bottom by one task, and the files' names follow the order.
+    named = rows.select(*[F.nullif(F.col(title), F.lit("")).alias(name) for title, name in CSV_COLUMNS],
+                        F.col("_metadata.file_name").alias("file"), F.monotonically_increasing_id().alias("line"))
+    return with_rank(named, [F.col("file"), F.col("line")], columns=[name for _, name in CSV_COLUMNS])

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import re
-from urllib.parse import urlparse
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,16 +35,3 @@ def scan_revisions(revisions: DataFrame) -> DataFrame:
 def scan_record_tree(files: DataFrame) -> DataFrame:
     """The record files of a tree (path, content), every other file ignored."""
     return files.filter(is_record_path(F.col("path"))).select("path", "content")
-
-
-def read_record_tree(spark: SparkSession, root: str) -> DataFrame:
-    """A checked-out record repository on shared storage as (path, content).
-
-    Each file is one row (``wholetext``), and paths are made relative to
-    ``root`` so that they can be tested against the record path shape.
-    """
-    root_path = urlparse(root).path.rstrip("/")
-    files = (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", "CVE-*.json").text(root))
-    rel = F.regexp_replace(F.col("_metadata.file_path"), "^.*?" + re.escape(root_path) + "/", "")
-    return scan_record_tree(files.select(rel.alias("path"), F.col("value").alias("content")))

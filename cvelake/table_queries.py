@@ -108,7 +108,8 @@ def _faceted(spark, d) -> DataFrame:
 
 
 def _history_log(spark, d) -> DataFrame:
-    return _t(spark, d, "exploitation_log").distinct()
+    # It repeats some rows, which changes no least or greatest value.
+    return _t(spark, d, "exploitation_log")
 
 
 # ---------------------------------------------------------------- history
@@ -245,7 +246,7 @@ def upsert_snapshot(spark, d, sha=None, now=DEFAULT_NOW) -> DataFrame:
 
 
 def replace_children(spark, d) -> DataFrame:
-    recs = _tree_records(spark, d)
+    recs = H.checkpointed(_tree_records(spark, d))
     return M.replace_children(_t(spark, d, "product_store"), N.vendor_products(recs), recs.select("cve_id"))
 
 
@@ -333,7 +334,7 @@ def collect_children(spark, d) -> DataFrame:
 
 
 def child_labels(spark, d) -> DataFrame:
-    recs = _tree_records(spark, d)
+    recs = H.checkpointed(_tree_records(spark, d))
     return C.child_labels(recs.select("cve_id"), N.vendor_products(recs), N.weaknesses(recs))
 
 
@@ -425,18 +426,17 @@ def default_search_filters() -> dict:
 
 def search_catalog(spark, d, filters=None, order=None) -> DataFrame:
     filters = default_search_filters() if filters is None else filters
-    return Q.search_catalog(_faceted(spark, d), filters, order).select("cve_id", "rank")
+    return Q.search_catalog(_faceted(spark, d), filters, order, ["cve_id"])
 
 
 def export_csv(spark, d, filters=None, order=None) -> DataFrame:
     """Write a search's result as CSV, complete and in order, and read it back with its ranks."""
-    found = Q.search_catalog(_faceted(spark, d), filters, order)
+    found = Q.search_catalog(_faceted(spark, d), filters, order, [column for _, column in csv.CSV_COLUMNS])
     path = new_work_dir(spark, "csv")
     csv.export_csv(found, path, ["rank"])
     types = {"days_publish_to_active": "int", "cvss_score": "double"}
     rows = csv.read_csv(spark, path)
-    rows = rows.select(*[F.col(c).cast(types.get(c, "string")).alias(c) for c in rows.columns])
-    return found.select("rank", "cve_id").join(rows, "cve_id").select("rank", *rows.columns)
+    return rows.select("rank", *[F.col(c).cast(types.get(c, "string")).alias(c) for c in rows.columns if c != "rank"])
 
 
 def match_counts(spark, d, filters=None) -> DataFrame:
@@ -445,12 +445,12 @@ def match_counts(spark, d, filters=None) -> DataFrame:
 
 
 def sort_active_since(spark, d, descending: bool = True) -> DataFrame:
-    return Q.sort_active_since(_catalog(spark, d), descending).select("cve_id", "rank")
+    return Q.sort_active_since(_catalog(spark, d), descending, ["cve_id"])
 
 
 def sort_catalog(spark, d, keys=None) -> DataFrame:
     keys = DEFAULTS["sort_catalog"] if keys is None else keys
-    return Q.sort_catalog(_catalog(spark, d), keys).select("cve_id", "rank")
+    return Q.sort_catalog(_catalog(spark, d), keys, ["cve_id"])
 
 
 # ---------------------------------------------------------------- reports

@@ -192,3 +192,39 @@ def test_record_links(spark):
     assert first["raw_file_url"] == "https://files.example/2024/0xxx/CVE-2024-0001.json"
     assert [u.rsplit("/", 1)[1] for u in first["cwe_urls"]] == ["79.html", "20.html"]
     assert second["raw_file_url"] is None and second["kev_url"] is None and second["cwe_urls"] == []
+
+
+def test_search_joins_its_filters_and_sorts(spark, folder):
+    """A search finds what each filter finds alone, in the order of the whole catalog."""
+    filters = tq.default_search_filters()
+    alone = [tq.filter_in(spark, folder, "technical_impact", filters["in"]["technical_impact"]),
+             tq.filter_any_substring(spark, folder, "product", filters["any_substring"]["product"]),
+             tq.filter_min_score(spark, folder, filters["min_score"]),
+             tq.filter_date_range(spark, folder, "date_published", *filters["date_range"]["date_published"])]
+    want = set.intersection(*[set(_ids(df)) for df in alone])
+    for search, order in [(tq.search_catalog(spark, folder), tq.sort_active_since(spark, folder)),
+                          (tq.search_catalog(spark, folder, order=[("vendor", "asc")]),
+                           tq.sort_catalog(spark, folder, [("vendor", "asc")]))]:
+        place = {r["cve_id"]: r["rank"] for r in collect(order)}
+        found = [r["cve_id"] for r in sorted(collect(search), key=lambda r: r["rank"])]
+        assert set(found) == want and found == sorted(found, key=place.get) and found
+
+
+def test_vendor_search(spark, folder, lines):
+    terms = ["gmbh", "systems"]
+    hits = [r for r in lines if r.get("exploitation") == "active" and any(t in (r.get("vendor") or "").lower() for t in terms)]
+    hits.sort(key=lambda r: r["cve_id"])
+    hits.sort(key=lambda r: r.get("first_active_date") or "", reverse=True)
+    got = sorted(collect(tq.vendor_exploitation_search(spark, folder)), key=lambda r: r["rank"])
+    assert [r["cve_id"] for r in got] == [r["cve_id"] for r in hits] and got
+
+
+def test_csv_keeps_rows_without_an_id_or_with_the_same_one(spark, tmp_path):
+    """Made-up lines."""
+    texts = ['{"cve_id":"A","vendor":"1"}', '{"cve_id":"A","vendor":"2"}', '{"vendor":"3"}', '{"cve_id":"B","cvss_score":7.5}']
+    lines = spark.createDataFrame([(i, 0, t) for i, t in enumerate(texts)], "line_no long, shard int, line string")
+    lines.write.parquet(f"{tmp_path}/export_lines.parquet")
+    rows = collect(tq.export_csv(spark, str(tmp_path)))
+    assert sorted(r["rank"] for r in rows) == [1, 2, 3, 4]
+    assert {(r["cve_id"], r["vendor"], r["cvss_score"]) for r in rows} == {
+        ("A", "1", None), ("A", "2", None), (None, "3", None), ("B", None, 7.5)}

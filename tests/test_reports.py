@@ -75,3 +75,15 @@ def test_latency_by_vendor(spark, tables):
     assert acme["mean_days"] == pytest.approx(13 / 3)
     other = rows["Other"]
     assert (other["records"], other["ever_active"], other["with_days"], other["median_days"]) == (2, 0, 0, None)
+
+
+def test_active_high_severity(spark):
+    """Made-up records around the least score and with equal dates."""
+    day = dt.datetime(2024, 5, 1)
+    rows = [("A", "active", 7.0, day, 3), ("B", "active", 6.9, day, 3), ("C", "poc", 9.0, day, 3),
+            ("D", "active", 9.8, day + dt.timedelta(days=1), 4), ("E", "active", None, day, 1), ("F", "active", 8.0, None, None),
+            ("0", "active", 7.5, day, 2)]
+    records = spark.createDataFrame(rows, "cve_id string, exploitation string, cvss_score double, "
+                                          "first_active_date timestamp, days_publish_to_active int")
+    got = reports.active_high_severity(records).collect()
+    assert [(r["rank"], r["cve_id"]) for r in sorted(got)] == [(1, "D"), (2, "0"), (3, "A"), (4, "F")]
