@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cvelake.llm.common import corpus_table
-from cvelake.llm.spans import match_spans
+from cvelake.llm.spans import in_runs, match_spans, once
 
 
 @dataclass(frozen=True)
@@ -117,7 +117,7 @@ SCORES = (0.3, 0.6, 0.8, 0.9, 1.0)  # by priority
 
 def _spelt(words: str) -> str:
     """A name as a pattern: any case, white space or commas between words."""
-    spelt = words.replace("{v}", r"(version |v\.?( )?)?").replace(" ", r"[\s,]{1,40}")
+    spelt = words.replace("{v}", r"(version |v\.?( )?)?").replace(" ", r"[\s,]++")
     return rf"(?i)(?<![\w-]){spelt}(?![\w-])"
 
 
@@ -180,7 +180,14 @@ def not_suppressed(matches: Column) -> Column:
             (o["priority"] == m["priority"]) & (o["end"] - o["start"] > m["end"] - m["start"]))
         return (o["start"] <= m["start"]) & (o["end"] >= m["end"]) & higher
 
-    return F.filter(matches, lambda m: ~F.exists(matches, lambda o: outranks(o, m)))
+    def kept(ordered: Column) -> Column:
+        # Only runs of neighbours that reach around a match can hold one that contains it.
+        runs = F.transform(in_runs(ordered), lambda run: F.struct(
+            run[0]["start"].alias("start"), F.array_max(F.transform(run, lambda m: m["end"])).alias("end"), run.alias("run")))
+        return once(runs, lambda rs: F.filter(ordered, lambda m: ~F.exists(rs, lambda r: (
+            r["start"] <= m["start"]) & (r["end"] >= m["end"]) & F.exists(r["run"], lambda o: outranks(o, m)))))
+
+    return F.when(F.size(matches) > 1, once(F.array_sort(matches), kept)).otherwise(matches)
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:

@@ -52,13 +52,14 @@ MORE_RULES = (
     Rule("url_login", r"://[A-Za-z0-9._~%-]{1,64}:[^\s/@:]{3,128}@", "://"),
 )
 RULES = BASE_RULES + MORE_RULES
-SPANS = "array<struct<start: int, rank: int, end: int, kind: string>>"
+SPANS = "array<struct<start: int, rank: int, end: int, kind: string, rule: string>>"
 
 
 def _scan(text: Column, rule: Rule, rank: int) -> Column:
     """The rule's spans in ``text``; ``rank`` orders kinds that start at one place."""
     spans = F.transform(match_spans(text, F.lit(rule.pattern), rule.value_group, rule.min_length),
-                        lambda s: F.struct(s["start"], F.lit(rank).alias("rank"), s["end"], F.lit(rule.kind).alias("kind")))
+                        lambda s: F.struct(s["start"], F.lit(rank).alias("rank"), s["end"], F.lit(rule.kind).alias("kind"),
+                                           F.lit(rule.key).alias("rule")))
     likely = text.contains(rule.hint) if rule.hint else text.rlike(rule.pattern)
     return F.when(likely, spans.cast(SPANS)).otherwise(F.array().cast(SPANS))
 
@@ -88,9 +89,11 @@ def scan_contents(texts: DataFrame, ledger: DataFrame | None = None, rules: tupl
 
 def findings(texts: DataFrame, ledger: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """(doc_id, spans) for every row of ``texts``: what the present versions of ``rules``
-    have found in its content, in the order of their places."""
+    have found in its content, in the order of their places. What earlier versions found
+    stays in the ledger and isn't returned."""
     valid = F.array(*[F.lit(r.key) for r in rules])
-    with_spans = (ledger.filter(F.arrays_overlap("rules", valid) & (F.size("spans") > 0))
+    with_spans = (ledger.withColumn("spans", F.filter("spans", lambda s: F.array_contains(valid, s["rule"])))
+                  .filter(F.size("spans") > 0)
                   .groupBy("content").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("spans")))
     places = texts.select("doc_id", content_key(F.col("text")).alias("content"))
     return (places.join(with_spans, "content", "left")

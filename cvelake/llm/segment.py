@@ -1,4 +1,8 @@
-"""SentencePiece encoding with the N best segmentations, and decoding.
+"""SentencePiece encoding as the library does it, the N best segmentations, and decoding.
+
+A model that was made by merging pieces encodes by the order of its merges, which need not
+give the best sum of scores. So a text's ids are the library's own; its best segmentations
+stand beside them, for training on varied ones.
 
 The pieces that match a chunk of text form a lattice. A forward Viterbi pass gives the
 best score from the start to every place. A backward A* search then builds
@@ -19,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cvelake.llm.common import corpus_table
-from cvelake.llm.pieces import SPACE, chunk_keys, load_processor, read_model
+from cvelake.llm.pieces import SPACE, RecentlyUsed, chunk_keys, load_processor, read_model
 
 N_BEST = 2
 KNOWN_CHUNKS = 250_000  # in a worker's memory, which takes some 60 MB
@@ -33,8 +37,9 @@ class Segmenter:
     """N-best segmentation by the pieces and scores of a SentencePiece model."""
 
     def __init__(self, model: bytes, n_best: int = N_BEST):
-        processor = load_processor(model)
+        self.processor = processor = load_processor(model)
         self.n_best = n_best
+        self.known_ids = RecentlyUsed()
         # Ids and score of each piece, and None for what is only the beginning of one.
         self.pieces: dict[str, tuple[tuple[int, ...], float] | None] = {}
         self.text: list[bytes] = []
@@ -194,6 +199,19 @@ class Segmenter:
         self.ids, self.n_ids, self.starts = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.scores, self.losses = np.zeros(0), np.zeros(0)
 
+    def library_ids(self, texts: list[str | None]) -> list[np.ndarray]:
+        """The ids that the library gives each text, without special tokens."""
+        keys = [chunk_keys(t or "") for t in texts]
+        found = {k: self.known_ids.get(k) for k in set(chain.from_iterable(keys))}
+        new = [k for k, ids in found.items() if ids is None]
+        for k, ids in zip(new, self.processor.encode(new, num_threads=1) if new else []):
+            # A chunk that starts with a line end is encoded with a space in front that
+            # isn't there; an empty one is a space alone.
+            ids = ids[1:] if k[:1] == "\n" else ids if k else [self.processor.piece_to_id(SPACE)]
+            found[k] = np.array(ids, np.int32)
+            self.known_ids.put(k, found[k])
+        return [np.concatenate([found[k] for k in ks]) if ks else np.zeros(0, np.int32) for ks in keys]
+
     def encode(self, texts: list[str | None]) -> list[list[tuple[float, np.ndarray]]]:
         """The ``n_best`` best (score, ids) of each text, best first."""
         keys = [chunk_keys(t or "") for t in texts]
@@ -259,30 +277,29 @@ def decoded(ids: Column, spark: SparkSession, model: bytes) -> Column:
 
 
 def encode_documents(docs: DataFrame, model: bytes, n_best: int = N_BEST) -> DataFrame:
-    """(doc_id, n_pieces, ids, score, others, restored) for every row of ``docs``: the ids
-    of the best segmentation, its score, the next best ones, and whether the ids decode to
-    the text again. Null and empty texts have no ids and a score of 0."""
+    """(doc_id, n_ids, ids, restored, segmentations) for every row of ``docs``: the ids that
+    the library gives its text, whether they decode to the text again, and the ``n_best``
+    best segmentations with their scores, best first. Null and empty texts have no ids
+    and one empty segmentation."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
     ids = pa.list_(pa.int32())
-    other = pa.list_(pa.struct([("ids", ids), ("score", pa.float64())]))
+    segmentation = pa.list_(pa.struct([("ids", ids), ("score", pa.float64())]))
 
     def encode(batches):
         segmenter = _segmenter(shared.value, n_best)
         for batch in chain.from_iterable(_slices(b) for b in batches):
             texts = [t or "" for t in batch.column("text").to_pylist()]
-            found = segmenter.encode(texts)
-            best = [f[0][1] for f in found]
+            own = segmenter.library_ids(texts)
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), pa.array(map(len, best), pa.int64()), pa.array(best, ids),
-                pa.array([f[0][0] for f in found], pa.float64()),
-                pa.array([[{"ids": i, "score": s} for s, i in f[1:]] for f in found], other),
-                pa.array([segmenter.decode(i.tolist()) == t for i, t in zip(best, texts)], pa.bool_()),
-            ], names=["doc_id", "n_pieces", "ids", "score", "others", "restored"])
+                batch.column("doc_id"), pa.array(map(len, own), pa.int64()), pa.array(own, ids),
+                pa.array([segmenter.decode(i.tolist()) == t for i, t in zip(own, texts)], pa.bool_()),
+                pa.array([[{"ids": i, "score": s} for s, i in found] for found in segmenter.encode(texts)], segmentation),
+            ], names=["doc_id", "n_ids", "ids", "restored", "segmentations"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        encode, f"doc_id {id_type}, n_pieces long, ids array<int>, score double, "
-                "others array<struct<ids: array<int>, score: double>>, restored boolean")
+        encode, f"doc_id {id_type}, n_ids long, ids array<int>, restored boolean, "
+                "segmentations array<struct<ids: array<int>, score: double>>")
 
 
 def _slices(batch: pa.RecordBatch):
