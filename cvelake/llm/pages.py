@@ -27,7 +27,8 @@ MIN_TOKENS = 3
 
 _token = re.compile(
     r"""<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|iframe|textarea|select|object|title)\b.*?(?:</\1\s*>|$)"""
-    r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""", re.I | re.S)
+    # A quoted value may hold a closing bracket. A tag that never ends takes in all that follows.
+    r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)""", re.I | re.S)
 _attribute = re.compile(r"""(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)
 
 BLOCKS = set("address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
@@ -35,12 +36,21 @@ BLOCKS = set("address article aside blockquote body caption center dd details di
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 SPACED = {"br", "td", "th", "img"}
 ASIDE_TAGS = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "head"}
-# Words in an element's class, id or role that mark it as no part of the article.
+# Words that mark an element as no part of the article, if a name in its class, id or role
+# consists of them and of words that only tell its place or form.
 ASIDE_WORDS = set(
     "ad ads advert adverts advertisement advertising adsense sponsor sponsored promo promotion banner nav navbar navigation menu "
     "breadcrumb breadcrumbs sidebar aside complementary footer contentinfo masthead topbar toolbar cookie cookies consent gdpr "
     "notice notices notification alert popup modal overlay comment comments commentlist respond replies disqus share sharing "
     "social related recommended newsletter subscribe subscription signup login search pagination pager skip widget".split())
+PLAIN_WORDS = set(
+    "site page box block wrapper wrap container inner outer top bottom left right area section list item items bar slot unit "
+    "group panel primary secondary main global posts articles stories links buttons form text message js".split())
+
+
+def _is_aside_name(name: str) -> bool:
+    words = {w for w in re.split(r"[^a-z]+", name) if w}
+    return not ASIDE_WORDS.isdisjoint(words) and words <= ASIDE_WORDS | PLAIN_WORDS
 
 
 def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
@@ -53,22 +63,27 @@ def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
         if name == "style":
             if "display:none" in value.replace(" ", ""):
                 return True
-        elif not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z0-9]+", value)) or "header" in value.split() and not in_article:
+        elif any(map(_is_aside_name, value.split())) or "header" in value.split() and not in_article:
             return tag not in ("html", "body", "article", "main")
     return False
 
 
-def read_page(html: str | None) -> tuple[list[str], list[str]]:
+def read_page(html: str | None, misnamed: frozenset[int] = frozenset()) -> tuple[list[str], list[str]]:
     """The blocks of text of a page's article, and its other tokens: the path
     of each tag, and the blocks outside the article.
 
     The article is what stands in ``article`` or ``main`` elements, or in the whole body
     if there is none. Character references are decoded, white space becomes one space.
+    If nothing is left of a page, a name was wrong: that of the element with the most text
+    is passed over. ``misnamed`` holds the places of such elements.
     """
     inside: dict[bool, list[str]] = {True: [], False: []}
     text: list[str] = []
     tags: list[str] = []
-    path: list[tuple[str, bool, bool]] = []  # tag, aside, in article
+    # Tag, whether it is aside, whether it is in the article, and where the outermost element
+    # begins that only its name puts aside.
+    path: list[tuple[str, bool, bool, int | None]] = []
+    named: dict[int | None, int] = defaultdict(int)  # characters of text in each of these
 
     def end_block() -> None:
         block = " ".join(unescape("".join(text)).split())
@@ -78,8 +93,11 @@ def read_page(html: str | None) -> tuple[list[str], list[str]]:
 
     at, html = 0, html or ""
     for m in _token.finditer(html):
-        if m.start() > at and not (path and path[-1][1]):
-            text.append(html[at:m.start()])
+        if m.start() > at:
+            if not (path and path[-1][1]):
+                text.append(html[at:m.start()])
+            elif not html[at:m.start()].isspace():
+                named[path[-1][3]] += m.start() - at
         at = m.end()
         if not m[3]:
             continue
@@ -102,12 +120,17 @@ def read_page(html: str | None) -> tuple[list[str], list[str]]:
                     break
         tags.append("/".join(p[0] for p in path[-6:]) + "/" + tag + m[4].strip()[:40])
         if tag not in VOID:
-            _, aside, article = path[-1] if path else ("", False, False)
+            _, aside, article, name = path[-1] if path else ("", False, False, None)
             article = article or tag in ("article", "main")
-            path.append((tag, aside or _is_aside(tag, m[4], article), article))
+            if not aside and _is_aside(tag, "" if m.start() in misnamed else m[4], article):
+                aside, name = True, None if _is_aside(tag, "", article) else m.start()
+            path.append((tag, aside, article, name))
     if not (path and path[-1][1]):
         text.append(html[at:])
     end_block()
+    named.pop(None, None)
+    if named and not inside[True] and not inside[False]:
+        return read_page(html, misnamed | {max(named, key=named.get)})
     return (inside[True], tags + inside[False]) if inside[True] else (inside[False], tags)
 
 
@@ -151,7 +174,13 @@ def host_templates(pages: DataFrame) -> DataFrame:
             yield pd.DataFrame(rows, columns=["host", "token", "is_text", "n_pages", "vector", "words"]).astype(
                 {"host": str, "token": "int64", "is_text": bool, "n_pages": "int64", "vector": "int64", "words": "int64"})
 
-    tokens = (pages.select("url", "html").mapInPandas(
+    # A page that is stored more than once counts once. Only hashes are compared.
+    content = F.xxhash64("url", "html")
+    repeated = (pages.select("page_id", content.alias("content")).groupBy("content")
+                .agg(F.min("page_id").alias("first"), F.count("*").alias("n")).filter("n > 1"))
+    again = (pages.select("page_id", content.alias("content")).join(repeated, "content")
+             .filter("page_id <> first").select("page_id"))
+    tokens = (pages.join(again, "page_id", "left_anti").select("url", "html").mapInPandas(
         occurrences, "host string, token long, is_text boolean, n_pages long, vector long, words long")
         .groupBy("host", "token", "is_text").agg(F.sum("n_pages").alias("n_pages"), F.bit_xor("vector").alias("vector"),
                                                     F.max("words").alias("words")))
