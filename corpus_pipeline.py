@@ -3,6 +3,10 @@
 Each stage takes (spark, docs, tables_dir) and returns the documents that go on, with
 the columns of the ``documents`` table; the last one returns their token ids. Stages are
 joined by Parquet files in the shared work folder.
+
+A null text counts as empty, and the first stage drops it. Documents that only repeat
+earlier ones lose their text, and of those without text one stays, as of any group of near
+duplicates. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -41,7 +45,8 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The best segmentations of each document."""
+    """The ids that the tokeniser gives each document, and its best segmentations for
+    training on varied ones."""
     return encode_documents(docs, read_model())
 
 
