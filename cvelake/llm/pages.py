@@ -180,6 +180,8 @@ def host_templates(pages: DataFrame) -> DataFrame:
                 .agg(F.min("page_id").alias("first"), F.count("*").alias("n")).filter("n > 1"))
     again = (pages.select("page_id", content.alias("content")).join(repeated, "content")
              .filter("page_id <> first").select("page_id"))
+    # As a table of known size, it is sent to all tasks if small, so that no page moves.
+    again = stored(again, "repeated-pages")
     tokens = (pages.join(again, "page_id", "left_anti").select("url", "html").mapInPandas(
         occurrences, "host string, token long, is_text boolean, n_pages long, vector long, words long")
         .groupBy("host", "token", "is_text").agg(F.sum("n_pages").alias("n_pages"), F.bit_xor("vector").alias("vector"),
