@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cvelake.llm.common import corpus_table
-from cvelake.llm.pieces import SPACE, RecentlyUsed, chunk_keys, load_processor, read_model
+from cvelake.llm.pieces import SPACE, chunk_keys, load_processor, read_model
 
 N_BEST = 2
 KNOWN_CHUNKS = 250_000  # in a worker's memory, which takes some 60 MB
@@ -39,7 +39,6 @@ class Segmenter:
     def __init__(self, model: bytes, n_best: int = N_BEST):
         self.processor = processor = load_processor(model)
         self.n_best = n_best
-        self.known_ids = RecentlyUsed()
         # Ids and score of each piece, and None for what is only the beginning of one.
         self.pieces: dict[str, tuple[tuple[int, ...], float] | None] = {}
         self.text: list[bytes] = []
@@ -193,35 +192,46 @@ class Segmenter:
             self.rows.update(zip((k for _, k in new), range(len(self.rows), len(self.rows) + len(new))))
             self.ids, self.n_ids, self.scores, self.losses = map(np.concatenate, zip(*found))
             self.starts = np.cumsum(self.n_ids) - self.n_ids
+            ids, sizes = self._own([k for _, k in new])
+            self.own_ids, self.own_sizes = np.concatenate([self.own_ids, ids]), np.concatenate([self.own_sizes, sizes])
+            self.own_starts = np.cumsum(self.own_sizes) - self.own_sizes
 
     def _forget(self) -> None:
         self.rows: dict[str, int] = {}  # where the arrays have a chunk
         self.ids, self.n_ids, self.starts = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.scores, self.losses = np.zeros(0), np.zeros(0)
+        self.own_ids, self.own_sizes, self.own_starts = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def library_ids(self, texts: list[str | None]) -> list[np.ndarray]:
-        """The ids that the library gives each text, without special tokens."""
+    def known(self, texts: list[str | None]) -> list[np.ndarray]:
+        """Where the arrays have the chunks of each text, after learning the new ones."""
         keys = [chunk_keys(t or "") for t in texts]
-        found = {k: self.known_ids.get(k) for k in set(chain.from_iterable(keys))}
-        new = [k for k, ids in found.items() if ids is None]
-        for k, ids in zip(new, self.processor.encode(new, num_threads=1) if new else []):
-            # A chunk that starts with a line end is encoded with a space in front that
-            # isn't there; an empty one is a space alone.
-            ids = ids[1:] if k[:1] == "\n" else ids if k else [self.processor.piece_to_id(SPACE)]
-            found[k] = np.array(ids, np.int32)
-            self.known_ids.put(k, found[k])
-        return [np.concatenate([found[k] for k in ks]) if ks else np.zeros(0, np.int32) for ks in keys]
+        self._learn(set(chain.from_iterable(keys)))
+        self.chunks = keys
+        return [np.fromiter(map(self.rows.__getitem__, k), np.int64, len(k)) for k in keys]
+
+    def library_ids(self, rows: np.ndarray) -> np.ndarray:
+        """The ids that the library gives a text, without special tokens."""
+        n_ids = self.own_sizes[rows]
+        starts = np.cumsum(n_ids) - n_ids
+        return self.own_ids[np.repeat(self.own_starts[rows] - starts, n_ids) + np.arange(n_ids.sum())]
 
     def encode(self, texts: list[str | None]) -> list[list[tuple[float, np.ndarray]]]:
         """The ``n_best`` best (score, ids) of each text, best first."""
-        keys = [chunk_keys(t or "") for t in texts]
-        self._learn(set(chain.from_iterable(keys)))
-        return [self._joined(k) for k in keys]
-
-    def _joined(self, keys: list[str]) -> list[tuple[float, np.ndarray]]:
+        return [self.joined(rows, keys) for rows, keys in zip(self.known(texts), self.chunks)]
+
+    def _own(self, keys: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The library's ids of chunks, one after the other, and their numbers."""
+        # A chunk that starts with a line end is encoded with a space in front that isn't
+        # there; an empty one is a space alone.
+        space = [self.processor.piece_to_id(SPACE)]
+        found = [ids[1:] if k[:1] == "\n" else ids if k else space
+                 for k, ids in zip(keys, self.processor.encode(keys, num_threads=1))]
+        return np.fromiter(chain.from_iterable(found), np.int32), np.fromiter(map(len, found), np.int64, len(found))
+
+    def joined(self, rows: np.ndarray, keys: list[str]) -> list[tuple[float, np.ndarray]]:
+        """The best segmentations of a text from those of its chunks."""
         if not keys:
             return [(0.0, np.zeros(0, np.int32))]
-        rows = np.fromiter(map(self.rows.__getitem__, keys), np.int64, len(keys))
         n_ids = self.n_ids[rows]
         starts = np.cumsum(n_ids) - n_ids
         best = self.ids[np.repeat(self.starts[rows] - starts, n_ids) + np.arange(n_ids.sum())]
@@ -282,18 +292,21 @@ def encode_documents(docs: DataFrame, model: bytes, n_best: int = N_BEST) -> Dat
     best segmentations with their scores, best first. Null and empty texts have no ids
     and one empty segmentation."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    ids = pa.list_(pa.int32())
-    segmentation = pa.list_(pa.struct([("ids", ids), ("score", pa.float64())]))
 
     def encode(batches):
         segmenter = _segmenter(shared.value, n_best)
         for batch in chain.from_iterable(_slices(b) for b in batches):
             texts = [t or "" for t in batch.column("text").to_pylist()]
-            own = segmenter.library_ids(texts)
+            rows = segmenter.known(texts)
+            own = [segmenter.library_ids(r) for r in rows]
+            found = [segmenter.joined(r, k) for r, k in zip(rows, segmenter.chunks)]
+            every = list(chain.from_iterable(found))
+            segmentations = pa.StructArray.from_arrays(
+                [_lists([ids for _, ids in every]), pa.array([score for score, _ in every], pa.float64())], ["ids", "score"])
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), pa.array(map(len, own), pa.int64()), pa.array(own, ids),
+                batch.column("doc_id"), pa.array(map(len, own), pa.int64()), _lists(own),
                 pa.array([segmenter.decode(i.tolist()) == t for i, t in zip(own, texts)], pa.bool_()),
-                pa.array([[{"ids": i, "score": s} for s, i in found] for found in segmenter.encode(texts)], segmentation),
+                pa.ListArray.from_arrays(_offsets(found), segmentations),
             ], names=["doc_id", "n_ids", "ids", "restored", "segmentations"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -302,6 +315,16 @@ def encode_documents(docs: DataFrame, model: bytes, n_best: int = N_BEST) -> Dat
                 "segmentations array<struct<ids: array<int>, score: double>>")
 
 
+def _offsets(parts: list) -> pa.Array:
+    return pa.array(np.cumsum([0, *map(len, parts)]), pa.int32())
+
+
+def _lists(parts: list[np.ndarray]) -> pa.ListArray:
+    """An Arrow column of arrays of ids."""
+    ids = np.concatenate(parts) if parts else np.zeros(0)
+    return pa.ListArray.from_arrays(_offsets(parts), pa.array(ids.astype(np.int32)))
+
+
 def _slices(batch: pa.RecordBatch):
     return (batch.slice(i, ROWS_AT_ONCE) for i in range(0, batch.num_rows, ROWS_AT_ONCE))
 
