@@ -11,6 +11,8 @@ have defaults stated in ``DEFAULTS`` and can be overridden by keyword.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from cvelake.operators import normalize as N
 from cvelake.operators import repository
 from cvelake.operators import search as Q
 from cvelake.operators import timeline
-from cvelake.plans import audits, reports
+from cvelake.plans import audits, forecast, reports
 from cvelake.plans.backfill import backfill as run_backfill
 from cvelake.plans.backfill import sha_of, tip_seq
 from cvelake.plans.incremental import CURSOR_KEY, incremental_update as run_incremental
@@ -485,6 +487,12 @@ def exploitation_trend(spark, d) -> DataFrame:
     return reports.exploitation_trend(H.checkpointed(detect_transitions(spark, d)))
 
 
+def exploitation_forecast(spark, d, cut=None, horizon=timedelta(days=90)) -> DataFrame:
+    """How likely each record not exploited so far is to be within ``horizon`` after ``cut``."""
+    newest = _t(spark, d, "revisions").agg(F.max("commit_ts")).first()[0]
+    return forecast.exploitation_forecast(H.checkpointed(exploitation_observations(spark, d)), newest, cut, horizon)
+
+
 def product_exposure_periods(spark, d, now=DEFAULT_NOW) -> DataFrame:
     """When each affected product had actively exploited records, from a full build."""
     built = run_backfill(_t(spark, d, "revisions"), _store(spark), None, now)
