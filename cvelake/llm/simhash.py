@@ -24,7 +24,7 @@ BITS = 64
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 HASH_SEED = 42
-PARTITIONS = 2
+PARTITIONS = (2, 3, 4)  # numbers of partitions to choose from
 BLOCK = 2048  # members of a bucket compared with each other at a time
 
 
@@ -78,12 +78,19 @@ def _bits(prints: np.ndarray) -> np.ndarray:
     return np.unpackbits(prints.astype(">i8").view(np.uint8).reshape(-1, 8), axis=1)
 
 
-def group_bits(n: int, both: np.ndarray, partitions: int = PARTITIONS) -> list[list[int]]:
-    """Bit positions in equal partitions, correlated bits together, so that the
-    partitions are as independent of each other as they can be."""
+def correlations(n: int, both: np.ndarray) -> np.ndarray:
+    """How strongly each pair of bits goes together, from 0 to 1."""
     mean = np.diag(both) / max(n, 1)
     spread = np.sqrt(np.clip(mean * (1 - mean), 1e-9, None))
     related = np.abs((both / max(n, 1) - np.outer(mean, mean)) / np.outer(spread, spread))
+    np.fill_diagonal(related, 1)
+    return related
+
+
+def group_bits(n: int, both: np.ndarray, partitions: int) -> list[list[int]]:
+    """Bit positions in equal partitions, correlated bits together, so that the
+    partitions are as independent of each other as they can be."""
+    mean, related = np.diag(both) / max(n, 1), correlations(n, both)
     free, groups = set(range(BITS)), []
     for left in range(partitions, 0, -1):
         size = len(free) // left
@@ -96,21 +103,24 @@ def group_bits(n: int, both: np.ndarray, partitions: int = PARTITIONS) -> list[l
     return groups
 
 
-def allocate_thresholds(n: int, both: np.ndarray, groups: list[list[int]], max_bits: int) -> list[int]:
-    """Threshold of each partition (-1: not probed) with the least estimated work.
+def allocate_thresholds(n: int, both: np.ndarray, groups: list[list[int]], max_bits: int) -> tuple[float, list[int]]:
+    """The least estimated work, and the threshold of each partition that it takes (-1: not probed).
 
     A partition with threshold t is probed once for each choice of t of its bits,
     leaving those out. The estimate counts these probes and the candidate pairs that
-    agree by chance. Dynamic programming over the partitions spends max_bits + 1 in all.
+    agree by chance. Bits that go together rule out fewer pairs, so they count as the number
+    of independent bits that vary as much. Dynamic programming over the partitions spends
+    max_bits + 1 in all.
     """
-    mean = np.diag(both) / max(n, 1)
+    mean, related = np.diag(both) / max(n, 1), correlations(n, both)
     agree = mean ** 2 + (1 - mean) ** 2
 
     def work(group: list[int], threshold: int) -> float:
         if threshold < 0:
             return 0.0
         probes = float(np.prod([(len(group) - i) / (i + 1) for i in range(threshold)]))
-        chance = np.exp(np.log(agree[group]).mean() * (len(group) - threshold))
+        independent = len(group) / (related[np.ix_(group, group)] ** 2).sum()
+        chance = np.exp(np.log(agree[group]).mean() * (len(group) - threshold) * independent)
         return probes * (n + n * n / 2 * chance)
 
     best = {0: (0.0, [])}
@@ -121,7 +131,21 @@ def allocate_thresholds(n: int, both: np.ndarray, groups: list[list[int]], max_b
             if spent + t + 1 <= max_bits + 1 and option < step.get(spent + t + 1, (float("inf"),)):
                 step[spent + t + 1] = option
         best = step
-    return best[max_bits + 1][1]
+    return best[max_bits + 1]
+
+
+def plan_probes(n: int, both: np.ndarray, max_bits: int) -> tuple[list[list[int]], list[int]]:
+    """Partitions of the bits and their thresholds, in the number that takes the least work.
+
+    Few fingerprints are found fastest by many short partitions that must agree exactly; the
+    more there are, the more bits have to agree to keep chance candidates few.
+    """
+    options = []
+    for partitions in PARTITIONS:
+        groups = group_bits(n, both, partitions)
+        options.append((*allocate_thresholds(n, both, groups, max_bits), groups))
+    _, thresholds, groups = min(options)
+    return groups, thresholds
 
 
 def _linked_in_bucket(members: np.ndarray, max_bits: int):
@@ -150,8 +174,7 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Links (a, b) between distinct fingerprints ``fp`` that differ in ``max_bits``
     bits or fewer. Pairs that other links connect may be left out."""
     n, both = bit_statistics(prints)
-    groups = group_bits(n, both)
-    thresholds = allocate_thresholds(n, both, groups, max_bits)
+    groups, thresholds = plan_probes(n, both, max_bits)
     masks = []
     for group, t in zip(groups, thresholds):
         if t >= 0:
