@@ -7,9 +7,10 @@ walked in (seq, path) order; rows at or below the stored seq are replays and
 are dropped, so restarting from a checkpoint neither duplicates nor loses
 changes. Commit times play no part, so there is no watermark.
 
-The per-record walk is vectorised with pandas inside one group of one
-micro-batch; a record's group is bounded by the rows of that micro-batch,
-never by its whole history.
+Records are dealt over a fixed number of buckets, and a bucket's records are
+walked together with pandas and kept in one state row: most records have a few
+rows in a micro-batch, which isn't worth a call each. A bucket is bounded by the
+rows of that micro-batch, never by its records' whole history.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -28,7 +30,11 @@ from cvelake.operators.catalog import labels_from_lists
 
 OUTPUT_SCHEMA = ("cve_id string, seq long, path string, value string, previous_value string, "
                  "observed_date timestamp, ssvc_timestamp string, commit_sha string")
-STATE_SCHEMA = "last_seq long, last_value string"
+# The records of a bucket, each with its last applied seq and its current value.
+STATE_SCHEMA = "cve_ids array<string>, last_seqs array<long>, last_values array<string>"
+# A stream's checkpoint holds its records by bucket, so this number can't change under it.
+BUCKETS = 2048
+UNSEEN = (-2**63, None)
 
 # What an alert says beside the change itself, from the document of that commit alone.
 ALERT_FIELDS = "cvss_score double, cvss_severity string, vendor string, product string, kev_date_added string"
@@ -40,25 +46,25 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def walk_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the changes of one record in one micro-batch and update its state."""
-    df = pd.concat(list(batches), ignore_index=True)
-    last_seq, current = state.get if state.exists else (None, None)
-    if last_seq is not None:
-        df = df[df["seq"] > last_seq]
-    df = df.sort_values(["seq", "path"], kind="mergesort").drop_duplicates(["seq", "path"])
-    if df.empty:
+    """Emit the changes of a bucket's records in one micro-batch and update their state."""
+    rows = pd.concat(list(batches), ignore_index=True)
+    rows = rows.sort_values(["cve_id", "seq", "path"]).drop_duplicates(["cve_id", "seq", "path"])
+    known = {cve_id: last for cve_id, *last in zip(*state.get)} if state.exists else {}
+    record, cve_ids = pd.factorize(rows["cve_id"])
+    applied = np.array([known.get(c, UNSEEN)[0] for c in cve_ids], "int64")
+    rows = rows[rows["seq"].to_numpy() > applied[record]]
+    if rows.empty:
         return
-    values = df["value"].reset_index(drop=True)
-    prev = values.shift(1)
-    prev.iloc[0] = current
-    changed = prev.isna() | (values != prev)
-    if not state.exists:
-        changed.iloc[0] = True
-    out = df.reset_index(drop=True).assign(previous_value=prev)[changed.to_numpy()]
-    out = out.drop_duplicates(["seq"], keep="first")
-    state.update((int(df["seq"].max()), str(values.iloc[-1])))
-    if not out.empty:
-        yield out
+    first = ~rows["cve_id"].duplicated().to_numpy()
+    values = rows["value"].to_numpy(object)
+    previous = np.roll(values, 1)
+    previous[first] = [known.get(c, UNSEEN)[1] for c in rows["cve_id"][first]]
+    changes = rows.assign(previous_value=previous)[values != previous].drop_duplicates(["cve_id", "seq"])
+    latest = rows.drop_duplicates("cve_id", keep="last")
+    known.update(zip(latest["cve_id"], zip(latest["seq"].tolist(), latest["value"])))
+    state.update((list(known), [seq for seq, _ in known.values()], [value for _, value in known.values()]))
+    if not changes.empty:
+        yield changes
 
 
 def _changes(observations: DataFrame, fields: str = "") -> DataFrame:
@@ -71,7 +77,8 @@ def _changes(observations: DataFrame, fields: str = "") -> DataFrame:
             yield changes[names]
 
     narrow = observations.select(*[n for n in names if n != "previous_value"])
-    return narrow.groupBy("cve_id").applyInPandasWithState(
+    bucket = F.pmod(F.xxhash64("cve_id"), F.lit(BUCKETS))
+    return narrow.withColumn("bucket", bucket).groupBy("bucket").applyInPandasWithState(
         walk, schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 

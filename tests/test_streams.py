@@ -2,16 +2,18 @@
 
 import os
 
+import pandas as pd
+
 from cvelake import table_queries as tq
 from cvelake.session import new_work_dir
 from cvelake.sinks import files
 from cvelake.streaming.landing import land_revisions, stream_landed
-from cvelake.streaming.transitions import ALERT_SCHEMA, stream_active_alerts
+from cvelake.streaming.transitions import ALERT_SCHEMA, stream_active_alerts, walk_changes
 from tests import brute
 from tests.conftest import collect
 from tests.made_up import history, record
 
-A, B = "CVE-2024-1000", "CVE-2024-1001"
+A, B, C = "CVE-2024-1000", "CVE-2024-1001", "CVE-2024-1002"
 
 
 def run_alerts(spark, work, until=None):
@@ -61,3 +63,26 @@ def test_alerts_of_the_whole_log(spark, odd):
               "kev_date_added"]
     assert len(rows) == len(want) > 0
     assert {(r["cve_id"], r["commit_sha"]): tuple(r[f] for f in fields) for r in rows} == want
+
+
+class State:
+    """Stands for a stream's state of one key."""
+    exists, get = False, None
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def test_records_of_a_bucket_are_walked_together():
+    def walk(*rows):
+        batches = [pd.DataFrame([row], columns=["cve_id", "seq", "path", "value"]) for row in rows]
+        return [tuple(r) for out in walk_changes((0,), iter(batches), state)
+                for r in out[["cve_id", "seq", "value", "previous_value"]].to_numpy()]
+
+    state = State()
+    assert walk((B, 2, "b", "active"), (A, 3, "a", "poc"), (A, 1, "a", "none"), (A, 1, "a", "none")) == [
+        (A, 1, "none", None), (A, 3, "poc", "none"), (B, 2, "active", None)]
+    # A's commits up to the third are replays, B's third one isn't.
+    assert walk((A, 3, "a", "none"), (B, 3, "b", "none"), (A, 4, "a", "poc"), (C, 1, "c", "poc")) == [
+        (B, 3, "none", "active"), (C, 1, "poc", None)]
+    assert walk((A, 4, "a", "none"), (B, 1, "b", "poc")) == []
