@@ -7,7 +7,7 @@ import pandas as pd
 from cvelake import table_queries as tq
 from cvelake.session import new_work_dir
 from cvelake.sinks import files
-from cvelake.streaming.landing import land_revisions, stream_landed
+from cvelake.streaming.landing import land_revisions, read_landed, stream_landed
 from cvelake.streaming.transitions import ALERT_SCHEMA, stream_active_alerts, walk_changes
 from tests import brute
 from tests.conftest import collect
@@ -86,3 +86,11 @@ def test_records_of_a_bucket_are_walked_together():
     assert walk((A, 3, "a", "none"), (B, 3, "b", "none"), (A, 4, "a", "poc"), (C, 1, "c", "poc")) == [
         (B, 3, "none", "active"), (C, 1, "poc", None)]
     assert walk((A, 4, "a", "none"), (B, 1, "b", "poc")) == []
+
+
+def test_files_follow_the_size_of_the_log_and_not_its_commits(spark):
+    log = history(spark, [{A: f"text {i}"} for i in range(200)])
+    folder = f"{new_work_dir(spark, 't-files')}/landed"
+    written = land_revisions(log.unionByName(log), folder, commits_per_block=1)
+    assert len(written) < 50
+    assert sorted(r[0] for r in read_landed(spark, folder).select("seq").collect()) == list(range(1, 201))
