@@ -94,3 +94,12 @@ def test_files_follow_the_size_of_the_log_and_not_its_commits(spark):
     written = land_revisions(log.unionByName(log), folder, commits_per_block=1)
     assert len(written) < 50
     assert sorted(r[0] for r in read_landed(spark, folder).select("seq").collect()) == list(range(1, 201))
+
+
+def test_a_stream_of_commit_numbers_alone(spark):
+    work = new_work_dir(spark, "t-numbers")
+    land_revisions(history(spark, [{A: "text", B: "text"}, {A: None}]), f"{work}/landed")
+    (stream_landed(spark, f"{work}/landed", columns=["seq"]).writeStream.format("parquet").option("path", f"{work}/out")
+     .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start().awaitTermination())
+    out = spark.read.parquet(f"{work}/out")
+    assert out.columns == ["seq"] and sorted(r[0] for r in out.collect()) == [1, 1, 2]
